@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from ledgerforge.operators import quality as qa
+from ledgerforge.operators.merge import merge_batch
 from ledgerforge.plans import sqltext as q
 from ledgerforge.schemas import TRX_COLUMNS
+from ledgerforge.session import fresh_folder
 from ledgerforge.sources.dataset import read_dataset, read_table
 
 
@@ -86,3 +88,14 @@ DOMAIN_VIOLATIONS_SQL = " UNION ALL ".join(
     f"FROM \"{t}\""
     for t, cols in qa.DOMAINS.items() for c, rule in cols.items()
 )
+
+
+def run_merge_transactions(spark, root):
+    """Merges the delivered trx batch into a new table twice; the rerun leaves the same rows."""
+    table = fresh_folder(spark, "trx-merged")
+    batch = read_table(spark, root, "trx")
+    merge_batch(spark, table, batch, "trx_id")
+    return merge_batch(spark, table, batch, "trx_id")
+
+
+MERGE_TRANSACTIONS_SQL = DEDUP_TRANSACTIONS_SQL

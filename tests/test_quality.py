@@ -29,3 +29,25 @@ def test_dedup_fails_when_copies_differ(spark):
     assert sorted(ok.collect()) == sorted([("k2", None), ("k3", "x")])
     with pytest.raises((PySparkException, Py4JJavaError)):
         qa.dedup_by_key(df, "k").collect()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_merge_matches_dedup(spark, folder):
+    root = data_dir(folder)
+    assert_same(ql.run_merge_transactions(spark, root), ql.MERGE_TRANSACTIONS_SQL, root)
+
+
+def test_merge_upserts_and_ignores_uncommitted(spark, tmp_path):
+    from ledgerforge.operators.merge import committed_version, merge_batch
+
+    table = str(tmp_path / "t")
+    a = spark.createDataFrame([("k1", "a"), ("k2", "b"), ("k2", "b")], "k string, v string")
+    merge_batch(spark, table, a, "k")
+    # an interrupted attempt: a version folder without a commit marker
+    spark.createDataFrame([("k9", "zz")], "k string, v string").write.parquet(table + "/v=000002/part")
+    b = spark.createDataFrame([("k2", "c"), ("k3", "d")], "k string, v string")
+    out = merge_batch(spark, table, b, "k")
+    assert sorted(map(tuple, out.collect())) == [("k1", "a"), ("k2", "c"), ("k3", "d")]
+    assert committed_version(spark, table) == 3
+    again = merge_batch(spark, table, b, "k")
+    assert sorted(map(tuple, again.collect())) == [("k1", "a"), ("k2", "c"), ("k3", "d")]
