@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerforge.session import checkpoint_root
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_ROWS_CONF = "spark.ledgerforge.broadcastRows"
 
@@ -40,4 +42,5 @@ def materialize(df: DataFrame) -> DataFrame:
     Cuts lineage so later stages and retries after a lost executor do not
     recompute it.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

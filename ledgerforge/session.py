@@ -3,35 +3,33 @@
 Jobs that need a scratch table, a streaming checkpoint or an output folder of
 their own put it under the shared folder the cluster names in
 ``spark.checkpoint.dir``, never on a machine-local path. The setting is read
-from the session; callers (tests, local runs) set it when it is unset.
+from the session. Only a session running in local mode with no setting gets
+a folder of its own under the machine's temporary directory, since there the
+machine is the whole cluster; any other session without the setting is an
+error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; an error when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+CONF = "spark.checkpoint.dir"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, setting ``default`` only when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of this session, with Spark's checkpointing pointed at it."""
+    sc = spark.sparkContext
+    root = spark.conf.get(CONF, None) or sc.getCheckpointDir()
     if not root:
-        spark.conf.set("spark.checkpoint.dir", default)
-        root = default
-    spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CONF} is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="ledgerforge-")
+        spark.conf.set(CONF, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
