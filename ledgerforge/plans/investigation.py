@@ -36,8 +36,22 @@ ENRICHED_COLUMNS = (
 
 
 def reported_ids(cases: DataFrame) -> DataFrame:
-    """Distinct transaction ids named by case lines."""
-    return cases.select("trx_id").where(F.col("trx_id").isNotNull()).distinct()
+    """Transaction ids named by case lines, repeats kept: they only feed semi joins.
+
+    A broadcast semi join needs no distinct build side, so this saves a
+    shuffle; the row count stays bounded by the number of case lines.
+    """
+    return cases.select("trx_id").where(F.col("trx_id").isNotNull())
+
+
+def party_keys(trx: DataFrame, cases: DataFrame, case_lines: int) -> DataFrame:
+    """Non-null party ids as ``c_id``, repeats kept: at most two per case line."""
+    reported = trx.select("trx_id", "cust_id", "target_cust_id").join(
+        broadcast_bounded(reported_ids(cases), case_lines), "trx_id", "left_semi"
+    )
+    return reported.select(F.explode(F.array("cust_id", "target_cust_id")).alias("c_id")).where(
+        F.col("c_id").isNotNull()
+    )
 
 
 def reported_transactions(trx: DataFrame, cases: DataFrame, case_lines: int | None = None) -> DataFrame:
@@ -68,7 +82,7 @@ def party_transactions(trx: DataFrame, parties: DataFrame, party_bound: int) ->
 def related_transactions(trx: DataFrame, cases: DataFrame) -> DataFrame:
     """All transactions made by any party of a reported transaction, one hop, duplicates kept."""
     n = cases.count()
-    return party_transactions(trx, involved_parties(trx, cases, n), 2 * n)
+    return party_transactions(trx, party_keys(trx, cases, n), 2 * n)
 
 
 def related_transactions_sql(spark: SparkSession, trx: DataFrame, cases: DataFrame) -> DataFrame:
@@ -183,7 +197,7 @@ def run_involved_parties(spark: SparkSession, root: str) -> DataFrame:
 def run_party_transactions(spark: SparkSession, root: str) -> DataFrame:
     trx, cases = _t(spark, root, "trx"), _t(spark, root, "str")
     n = cases.count()
-    return party_transactions(trx, involved_parties(trx, cases, n), 2 * n)
+    return party_transactions(trx, party_keys(trx, cases, n), 2 * n)
 
 
 def run_related_transactions(spark: SparkSession, root: str) -> DataFrame:
