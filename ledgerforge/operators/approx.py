@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import decimal_text
 from ledgerforge.operators.joins import broadcast_bounded
+from ledgerforge.operators.quality import dedup_by_key
 
 
 def approx_distinct_customers(trx: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -32,7 +33,7 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 def approx_amount_quantiles(trx: DataFrame, quantiles: list[float] = QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of readable trx_amt values, one value per distinct trx_id."""
     amounts = (
-        trx.select("trx_id", "trx_amt").distinct()
+        dedup_by_key(trx.select("trx_id", "trx_amt"), "trx_id")
         .select(decimal_text("trx_amt").cast("double").alias("amount"))
         .where(F.col("amount").isNotNull())
     )

@@ -19,12 +19,12 @@ from ledgerforge.operators.joins import broadcast_bounded, materialize
 
 def customer_edges(trx: DataFrame) -> DataFrame:
     """Distinct directed pairs (src, dst) for every trx row with both customers, in both directions."""
-    pairs = trx.select("cust_id", "target_cust_id").where(
-        F.col("cust_id").isNotNull() & F.col("target_cust_id").isNotNull()
-    ).distinct()
-    both = pairs.select(F.col("cust_id").alias("src"), F.col("target_cust_id").alias("dst")).unionByName(
-        pairs.select(F.col("target_cust_id").alias("src"), F.col("cust_id").alias("dst"))
-    )
+    both = trx.where(F.col("cust_id").isNotNull() & F.col("target_cust_id").isNotNull()).select(
+        F.explode(F.array(
+            F.struct(F.col("cust_id").alias("src"), F.col("target_cust_id").alias("dst")),
+            F.struct(F.col("target_cust_id").alias("src"), F.col("cust_id").alias("dst")),
+        )).alias("e")
+    ).select("e.src", "e.dst")
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 

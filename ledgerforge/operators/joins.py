@@ -3,7 +3,7 @@
 A broadcast side is copied to every executor, so it may only be used when its
 row count is known to be small. ``broadcast_bounded`` takes a proven upper
 bound (for example: parties are at most twice the number of case lines);
-``broadcast_counted`` counts the side first. Beyond the limit both return the
+``broadcast_counted`` checkpoints and counts the side first. Beyond the limit both return the
 plain side and Spark plans a shuffle join, with adaptive execution splitting
 skewed keys.
 """
@@ -31,9 +31,14 @@ def broadcast_bounded(df: DataFrame, bound_rows: int) -> DataFrame:
 
 
 def broadcast_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Counts ``df`` and hints a broadcast when the count is within the limit."""
-    n = df.count()
-    return broadcast_bounded(df, n), n
+    """Checkpoints ``df``, counts it, and hints a broadcast when the count is within the limit.
+
+    The checkpoint makes the count and the later join read the same rows,
+    computed once.
+    """
+    side = materialize(df)
+    n = side.count()
+    return broadcast_bounded(side, n), n
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.operators.quality import repeated_keys
-from ledgerforge.operators.joins import broadcast_counted
+from ledgerforge.operators.quality import split_repeated
 from ledgerforge.sources.paths import exists, list_dirs
 
 PREFIX = "v="
@@ -43,11 +42,8 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
 def latest_per_key(batch: DataFrame, key: str) -> DataFrame:
     """One row per key; among copies the greatest row wins, so the choice is deterministic."""
     cols = batch.columns
-    dup, _ = broadcast_counted(repeated_keys(batch, key).select(key))
-    single = batch.join(dup, key, "left_anti")
-    picked = (
-        batch.join(dup, key, "left_semi").groupBy(key).agg(F.max(F.struct(*cols)).alias("r")).select("r.*")
-    )
+    single, repeated = split_repeated(batch, key)
+    picked = repeated.groupBy(key).agg(F.max(F.struct(*cols)).alias("r")).select("r.*")
     return single.select(*cols).unionByName(picked.select(*cols))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import DECIMAL, ISO_TIME, iso_date
-from ledgerforge.operators.joins import broadcast_counted
+from ledgerforge.operators.joins import broadcast_bounded, materialize
 
 UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
@@ -26,17 +26,28 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key occurs once (or is null), and rows whose key repeats.
+
+    The repeated keys come from a one-column aggregation, are checkpointed
+    once, and are broadcast when their counted size allows, so the unique
+    rows (nearly all of them) are never shuffled.
+    """
+    dup = materialize(repeated_keys(df, key).select(key))
+    side = broadcast_bounded(dup, dup.count())
+    return df.join(side, key, "left_anti"), df.join(side, key, "left_semi")
+
+
 def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key; the job fails if two rows with one key differ in any column.
 
-    Rows whose key is unique are never shuffled; only the repeated keys are
-    grouped, and their copies must compare equal (nulls equal to nulls).
+    Only the repeated keys are grouped, and their copies must compare equal
+    (nulls equal to nulls).
     """
     cols = df.columns
-    dup, _ = broadcast_counted(repeated_keys(df, key).select(key))
-    unique = df.join(dup, key, "left_anti")
+    unique, repeated = split_repeated(df, key)
     rows = F.struct(*[F.col(c) for c in cols])
-    grouped = df.join(dup, key, "left_semi").groupBy(key).agg(F.min(rows).alias("lo"), F.max(rows).alias("hi"))
+    grouped = repeated.groupBy(key).agg(F.min(rows).alias("lo"), F.max(rows).alias("hi"))
     checked = grouped.select(
         F.when(
             F.col("lo").eqNullSafe(F.col("hi")), F.col("lo")
@@ -72,7 +83,6 @@ def orphan_keys(trx: DataFrame, cases: DataFrame, retail: DataFrame, corporate:
         .unionByName(account.select(F.lit("account").alias("domain"), F.col("account_id").alias("value")))
         .unionByName(trx.select(F.lit("trx").alias("domain"), F.col("trx_id").alias("value")))
         .where(F.col("value").isNotNull())
-        .distinct()
     )
     return counted.join(keys, ["domain", "value"], "left_anti").select("table_name", "column_name", "value", "rows")
 
@@ -81,8 +91,7 @@ def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per table and repeated key value: copies and the number of different full rows."""
     parts = []
     for name, (df, key) in tables.items():
-        dup, _ = broadcast_counted(repeated_keys(df, key).select(key))
-        rows = df.join(dup, key, "left_semi")
+        _, rows = split_repeated(df, key)
         distinct_rows = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         per = distinct_rows.groupBy(key).agg(
             F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("distinct_rows")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import decimal_text, integer_text, iso_date
 from ledgerforge.operators.joins import broadcast_bounded
+from ledgerforge.operators.quality import dedup_by_key
 from ledgerforge.plans import sqltext as q
 from ledgerforge.plans.investigation import (
     PARTIES_SQL,
@@ -74,14 +75,14 @@ def party_exposure(trx: DataFrame, cases: DataFrame) -> DataFrame:
     """Per involved party: own and counterpart transactions, own amount, cases it appears in."""
     n = cases.count()
     parties = involved_parties(trx, cases, n).where(F.col("c_id").isNotNull()).select(F.col("c_id").alias("party"))
-    sides = trx.select(
+    sides = dedup_by_key(trx.select("trx_id", "trx_amt", "cust_id", "target_cust_id"), "trx_id").select(
         "trx_id", "trx_amt",
         F.explode(F.array(
             F.struct(F.lit(True).alias("own"), F.col("cust_id").alias("party")),
             F.struct(F.lit(False).alias("own"), F.col("target_cust_id").alias("party")),
         )).alias("side"),
     ).select("trx_id", "trx_amt", "side.own", "side.party")
-    touched = sides.join(broadcast_bounded(parties, 2 * n), "party", "left_semi").distinct()
+    touched = sides.join(broadcast_bounded(parties, 2 * n), "party", "left_semi")
     activity = touched.groupBy("party").agg(
         _count_if(F.col("own")).alias("own_trx"),
         _count_if(~F.col("own")).alias("counterpart_trx"),
@@ -112,7 +113,7 @@ def party_exposure(trx: DataFrame, cases: DataFrame) -> DataFrame:
 def top_customers(trx: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with most distinct transactions as cust_id; ties by smallest id."""
     per = (
-        trx.select("trx_id", "cust_id").where(F.col("cust_id").isNotNull()).distinct()
+        dedup_by_key(trx.select("trx_id", "cust_id"), "trx_id").where(F.col("cust_id").isNotNull())
         .groupBy("cust_id").agg(F.count(F.lit(1)).cast("long").alias("trx_count"))
     )
     total = trx.select(F.count_distinct("trx_id")).scalar()
@@ -208,9 +209,8 @@ def rule_label_rates(cases: DataFrame) -> DataFrame:
 def shared_accounts(trx: DataFrame) -> DataFrame:
     """Accounts used as own account by two or more customers, with the dominant customer."""
     pairs = (
-        trx.select("trx_id", "cust_id", "account_id")
+        dedup_by_key(trx.select("trx_id", "cust_id", "account_id"), "trx_id")
         .where(F.col("cust_id").isNotNull() & F.col("account_id").isNotNull())
-        .distinct()
         .groupBy("account_id", "cust_id").agg(F.count(F.lit(1)).alias("n"))
     )
     per = pairs.groupBy("account_id").agg(
@@ -248,7 +248,7 @@ def customer_dimension(retail: DataFrame, corporate: DataFrame) -> DataFrame:
 
 def related_daily_volume(trx: DataFrame, cases: DataFrame) -> DataFrame:
     """Daily count and amount of distinct related transactions per currency."""
-    rel = related_transactions(trx, cases).select("trx_id", "trx_date", "trx_curr", "trx_amt").distinct()
+    rel = dedup_by_key(related_transactions(trx, cases).select("trx_id", "trx_date", "trx_curr", "trx_amt"), "trx_id")
     amt = decimal_text("trx_amt")
     return (
         rel.groupBy(iso_date("trx_date").alias("trx_date"), F.col("trx_curr"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import amount_is_bad, decimal_text, event_timestamp, integer_text, iso_date, iso_time_ok
+from ledgerforge.operators.quality import split_repeated
 from ledgerforge.schemas import ACCOUNT_COLUMNS, CASE_COLUMNS, TRX_COLUMNS
 
 FAILED = "failed_columns"
@@ -96,16 +97,17 @@ def typed_retail(raw: DataFrame) -> DataFrame:
     """One row per cust_id with its integer age and the number of stored copies.
 
     Repeated registrations keep the attributes of one whole row (the smallest
-    by value, so the choice is deterministic), never a mix of rows.
+    by value, so the choice is deterministic), never a mix of rows. Customers
+    registered once are not shuffled.
     """
     attrs = ["doc_type", "doc_country", "nation", "job", "edu", "marriage", "age"]
-    g = raw.groupBy("cust_id").agg(
+    unique, repeated = split_repeated(raw.select("cust_id", *attrs), "cust_id")
+    once = unique.select("cust_id", *attrs, F.lit(1).cast("long").alias("copies"))
+    g = repeated.groupBy("cust_id").agg(
         F.min(F.struct(*attrs)).alias("row"), F.count(F.lit(1)).cast("long").alias("copies")
-    )
-    return g.select(
-        "cust_id", *[F.col(f"row.{a}").alias(a) for a in attrs[:-1]],
-        integer_text(F.col("row.age")).alias("age"), "copies",
-    )
+    ).select("cust_id", *[F.col(f"row.{a}").alias(a) for a in attrs], "copies")
+    both = once.unionByName(g)
+    return both.select("cust_id", *attrs[:-1], integer_text("age").alias("age"), "copies")
 
 
 def write_split(split: Split, good_path: str, bad_path: str) -> Split:
