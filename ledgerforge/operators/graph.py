@@ -36,6 +36,8 @@ def k_hop(seeds: DataFrame, edges: DataFrame, k: int) -> DataFrame:
                           .withColumn("hop", F.lit(0)))
     frontier = reached.select("cust_id")
     size = frontier.count()
+    if k > 0 and size > 0:
+        edges = materialize(edges)
     for hop in range(1, k + 1):
         if size == 0:
             break

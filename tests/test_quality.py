@@ -40,14 +40,18 @@ def test_merge_matches_dedup(spark, folder):
 def test_merge_upserts_and_ignores_uncommitted(spark, tmp_path):
     from ledgerforge.operators.merge import committed_version, merge_batch
 
+    from pyspark.sql import functions as F
+
     table = str(tmp_path / "t")
-    a = spark.createDataFrame([("k1", "a"), ("k2", "b"), ("k2", "b")], "k string, v string")
-    merge_batch(spark, table, a, "k")
-    # an interrupted attempt: a version folder without a commit marker
-    spark.createDataFrame([("k9", "zz")], "k string, v string").write.parquet(table + "/v=000002/part")
-    b = spark.createDataFrame([("k2", "c"), ("k3", "d")], "k string, v string")
-    out = merge_batch(spark, table, b, "k")
-    assert sorted(map(tuple, out.collect())) == [("k1", "a"), ("k2", "c"), ("k3", "d")]
+    part = F.substring("v", 1, 1)
+    a = spark.createDataFrame([("k1", "a1"), ("k2", "b1"), ("k2", "b1"), ("k4", "c1")], "k string, v string")
+    merge_batch(spark, table, a, "k", part)
+    # an interrupted attempt: a version folder without a committed manifest
+    spark.createDataFrame([("k9", "zz")], "k string, v string").write.parquet(table + "/v=000002/data/_dir=z")
+    b = spark.createDataFrame([("k2", "c2"), ("k3", "d1")], "k string, v string")
+    out = merge_batch(spark, table, b, "k", part)
+    # k2 moved from partition b to c: the key-only check rewrites b as well
+    assert sorted(map(tuple, out.collect())) == [("k1", "a1"), ("k2", "c2"), ("k3", "d1"), ("k4", "c1")]
     assert committed_version(spark, table) == 3
-    again = merge_batch(spark, table, b, "k")
-    assert sorted(map(tuple, again.collect())) == [("k1", "a"), ("k2", "c"), ("k3", "d")]
+    again = merge_batch(spark, table, b, "k", part)
+    assert sorted(map(tuple, again.collect())) == [("k1", "a1"), ("k2", "c2"), ("k3", "d1"), ("k4", "c1")]
