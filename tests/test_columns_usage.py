@@ -29,3 +29,24 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, job, sql):
     root = data_dir(folder)
     assert_same(job(spark, root), sql, root)
+
+
+def test_instants_ignore_the_session_time_zone(spark):
+    from ledgerforge.functions.reshape import split_timestamp
+
+    # made-up rows: one inside the 2016 daylight-saving gap of New York, one invalid time
+    rows = [("t1", "2016-03-13", "02:30:00"), ("t2", "2016-11-06", "01:30:00"), ("t3", "2016-01-01", "24:00:00")]
+    df = spark.createDataFrame(rows, "trx_id string, trx_date string, trx_time string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            split = split_timestamp(df, "trx_date", "trx_time").select("trx_id", "event_date", "event_time")
+            synth = cl.run_synth_timestamp(spark, data_dir("sf0.001")).select("account_id", "instant_time")
+            results.append((sorted(map(tuple, split.collect()), key=str), sorted(map(tuple, synth.collect()))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    split_rows = dict((r[0], r[1:]) for r in results[0][0])
+    assert split_rows["t1"][1] == "02:30:00" and split_rows["t3"] == (None, None)
