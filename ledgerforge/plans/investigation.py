@@ -112,21 +112,38 @@ def enrich(rows: DataFrame, retail: DataFrame, corporate: DataFrame, account: Da
     return out.select(*ENRICHED_COLUMNS)
 
 
+def _account_slice(account: DataFrame, rows: DataFrame) -> DataFrame:
+    """Accounts used as own account by ``rows``, broadcast when their counted size allows.
+
+    The distinct account ids of the rows are counted first; when they fit a
+    broadcast, the account table is cut down to them without a shuffle.
+    Otherwise the full table is joined by a shuffle.
+    """
+    ids, n = broadcast_counted(rows.select("account_id").where(F.col("account_id").isNotNull()).distinct())
+    if n > broadcast_limit(account):
+        return account
+    side, _ = broadcast_counted(account.join(ids, "account_id", "left_semi"))
+    return side
+
+
 def enriched_transactions(
     trx: DataFrame, cases: DataFrame, retail: DataFrame, corporate: DataFrame, account: DataFrame
 ) -> DataFrame:
     """Related transactions with customer and own-account attributes (32 string columns).
 
-    The parties are checkpointed once and reused three times: to select the
-    related rows and to cut retail and corporate down to the customers that
-    can match, which then broadcast when their counted size allows.
+    The parties are checkpointed once and reused: to select the related rows
+    and to cut retail and corporate down to the customers that can match.
+    The account table is cut down to the accounts the related rows use. Each
+    cut side is broadcast when its counted size allows, so the related rows
+    stream through three broadcast joins and are never shuffled.
     """
     n = cases.count()
     parties = materialize(involved_parties(trx, cases, n))
     rel = party_transactions(trx, parties, 2 * n)
     r = _dimension_slice(retail, parties, 2 * n)
     c = _dimension_slice(corporate, parties, 2 * n)
-    return enrich(rel, r, c, account)
+    a = _account_slice(account, rel)
+    return enrich(rel, r, c, a)
 
 
 def _enrich_one(trx: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
