@@ -58,3 +58,20 @@ def test_restart_continues_without_double_counting(spark, tmp_path):
     assert rows_of(sj.related_result(spark, out_rel, trx.schema)) == bag(duck(so.STREAMING_RELATED_TRANSACTIONS_SQL, root))
     assert rows_of(sj.daily_volume_result(spark, out_vol)) == bag(duck(so.STREAMING_DAILY_VOLUME_SQL, root))
     assert rows_of(sj.case_counts_result(spark, out_cnt)) == bag(duck(so.STREAMING_CASE_COUNTS_SQL, root))
+
+
+def test_replayed_micro_batch_counts_once(spark, tmp_path):
+    from ledgerforge.streaming.io import epoch_writer, latest, read_epochs
+
+    out = str(tmp_path / "log")
+    write = epoch_writer(out)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    write(first, 0)
+    # the same micro-batch delivered again after a restart, then a later update of key a
+    write(first, 0)
+    write(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
+    # an attempt that died before its commit marker
+    spark.createDataFrame([("z", 9)], "k string, n long").write.parquet(out + "/epoch=2/attempt=x/part")
+    log = read_epochs(spark, out, "k string, n long")
+    assert log.count() == 3
+    assert sorted(map(tuple, latest(log, ["k"]).collect())) == [("a", 5), ("b", 2)]
