@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerforge.sources.paths import exists, has_file, list_dirs
 
@@ -35,22 +35,24 @@ def epoch_writer(out: str):
     return write
 
 
-def read_epochs(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
-    """All committed micro-batches of an epoch log, one attempt per epoch, with an ``epoch`` column."""
+def read_epochs(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
+    """All committed micro-batches of an epoch log, one attempt per epoch, with an ``epoch`` column.
+
+    The committed attempts are found by listing; they are then read as one
+    scan, with ``epoch`` taken from the folder names.
+    """
     paths = []
     for e in list_dirs(spark, out):
         if not e.startswith("epoch="):
             continue
         done = [a for a in list_dirs(spark, f"{out}/{e}") if exists(spark, f"{out}/{e}/{a}/_SUCCESS")]
         if done:
-            paths.append((int(e.split("=", 1)[1]), f"{out}/{e}/{done[0]}"))
+            paths.append(f"{out}/{e}/{done[0]}")
+    base = spark.createDataFrame([], schema).schema
     if not paths:
-        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("long"))
-    parts = [spark.read.schema(schema).parquet(p).withColumn("epoch", F.lit(n).cast("long")) for n, p in paths]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        return spark.createDataFrame([], base).withColumn("epoch", F.lit(0).cast("long"))
+    full = StructType(list(base.fields) + [StructField("epoch", LongType()), StructField("attempt", StringType())])
+    return spark.read.option("basePath", out).schema(full).parquet(*paths).drop("attempt")
 
 
 def latest(updates: DataFrame, keys: list[str]) -> DataFrame:
