@@ -94,10 +94,16 @@ def related_transactions_sql(spark: SparkSession, trx: DataFrame, cases: DataFra
     return spark.sql(text.format(hint=hint))
 
 
-def _dimension_slice(dim: DataFrame, parties: DataFrame, party_bound: int) -> DataFrame:
-    """Rows of a customer table whose cust_id is a party: the only ones related rows can match."""
+def _dimension_slice(dim: DataFrame, parties: DataFrame, party_bound: int, unique_key: bool = False) -> DataFrame:
+    """Rows of a customer table whose cust_id is a party: the only ones related rows can match.
+
+    When cust_id is the table's key the slice has at most one row per party,
+    a proven bound; otherwise the slice is counted before it is broadcast.
+    """
     keys = parties.select(F.col("c_id").alias("cust_id")).where(F.col("cust_id").isNotNull())
     sliced = dim.join(broadcast_bounded(keys, party_bound), "cust_id", "left_semi")
+    if unique_key:
+        return broadcast_bounded(sliced, party_bound)
     side, _ = broadcast_counted(sliced)
     return side
 
@@ -113,17 +119,17 @@ def enrich(rows: DataFrame, retail: DataFrame, corporate: DataFrame, account: Da
 
 
 def _account_slice(account: DataFrame, rows: DataFrame) -> DataFrame:
-    """Accounts used as own account by ``rows``, broadcast when their counted size allows.
+    """Accounts used as own account by ``rows``, broadcast when few enough.
 
-    The distinct account ids of the rows are counted first; when they fit a
-    broadcast, the account table is cut down to them without a shuffle.
-    Otherwise the full table is joined by a shuffle.
+    The distinct account ids of the rows are counted first. account_id is the
+    account table's key, so the slice holds at most that many rows; within
+    the limit the account table is cut down without a shuffle, beyond it the
+    full table is joined by a shuffle.
     """
     ids, n = broadcast_counted(rows.select("account_id").where(F.col("account_id").isNotNull()).distinct())
     if n > broadcast_limit(account):
         return account
-    side, _ = broadcast_counted(account.join(ids, "account_id", "left_semi"))
-    return side
+    return broadcast_bounded(account.join(ids, "account_id", "left_semi"), n)
 
 
 def enriched_transactions(
@@ -134,14 +140,17 @@ def enriched_transactions(
     The parties are checkpointed once and reused: to select the related rows
     and to cut retail and corporate down to the customers that can match.
     The account table is cut down to the accounts the related rows use. Each
-    cut side is broadcast when its counted size allows, so the related rows
-    stream through three broadcast joins and are never shuffled.
+    cut side is broadcast behind its bound (one row per key for the keyed
+    corporate and account tables, a count for retail, whose ids may repeat),
+    so the related rows stream through three broadcast joins and are never
+    shuffled.
     """
     n = cases.count()
     parties = materialize(involved_parties(trx, cases, n))
-    rel = party_transactions(trx, parties, 2 * n)
-    r = _dimension_slice(retail, parties, 2 * n)
-    c = _dimension_slice(corporate, parties, 2 * n)
+    p = parties.count()
+    rel = party_transactions(trx, parties, p)
+    r = _dimension_slice(retail, parties, p)
+    c = _dimension_slice(corporate, parties, p, unique_key=True)
     a = _account_slice(account, rel)
     return enrich(rel, r, c, a)
 
