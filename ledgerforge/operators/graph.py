@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.operators.joins import broadcast_bounded, materialize
+from ledgerforge.operators.rows import dense_ordinal
 
 
 def customer_edges(trx: DataFrame) -> DataFrame:
@@ -56,34 +57,46 @@ def k_hop(seeds: DataFrame, edges: DataFrame, k: int) -> DataFrame:
 def components(trx: DataFrame) -> DataFrame:
     """Every customer node with the smallest id of its connected component and the component size.
 
+    Customers are first numbered 0..n-1 in ascending byte order of their ids
+    (``dense_ordinal``), so the smallest number in a component is its
+    smallest id, and every round joins and aggregates narrow long pairs with
+    hash aggregation instead of strings.
+
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label. Labels only decrease and stay inside the component, so the loop
     ends, after roughly logarithmically many rounds, with every node labelled
     by its component's minimum.
     """
-    edges = materialize(customer_edges(trx))
-    nodes = trx.select(F.explode(F.array("cust_id", "target_cust_id")).alias("node")).where(
-        F.col("node").isNotNull()
-    ).distinct()
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
+    nodes = trx.select(F.explode(F.array("cust_id", "target_cust_id")).alias("node")).where(F.col("node").isNotNull())
+    index = dense_ordinal(nodes, "node", "id")
+    named = customer_edges(trx)
+    edges = materialize(
+        named.join(index.select(F.col("node").alias("src"), F.col("id").alias("s")), "src")
+        .join(index.select(F.col("node").alias("dst"), F.col("id").alias("d")), "dst")
+        .select("s", "d")
+    )
+    labels = materialize(index.select("id", F.col("id").alias("label")))
     while True:
         via_edges = (
-            edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst", "inner")
-            .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
+            edges.join(labels.select(F.col("id").alias("d"), F.col("label").alias("nl")), "d", "inner")
+            .groupBy(F.col("s").alias("id")).agg(F.min("nl").alias("nl"))
         )
-        stepped = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        stepped = labels.join(via_edges, "id", "left").select(
+            "id", F.least("label", F.coalesce("nl", "label")).alias("label")
         )
         jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
+            stepped.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left"
+        ).select("id", F.least("label", F.coalesce("ll", "label")).alias("label"))
         jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
         labels = jumped
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("cust_id"), F.col("label").alias("component_id"), "component_size"
+    return (
+        labels.join(sizes, "label")
+        .join(index.select("id", F.col("node").alias("cust_id")), "id")
+        .join(index.select(F.col("id").alias("label"), F.col("node").alias("component_id")), "label")
+        .select("cust_id", "component_id", "component_size")
     )
