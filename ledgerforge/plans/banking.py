@@ -313,3 +313,169 @@ def dataset_spec(spark: SparkSession, root: str) -> Spec:
 
 def run_gen_dataset(spark, root):
     return generate_dataset(spark, dataset_spec(spark, root), fresh_folder(spark, "dataset"))
+
+
+# Reference SQL (DuckDB dialect). Every draw is reproduced exactly:
+# h = CAST('0x' || substr(md5('<seed>:<stream>:<key>'), 1, 13) AS BIGINT).
+
+
+def _h(stream: str, key: str = "k") -> str:
+    return f"CAST('0x' || substr(md5('{SEED}:{stream}:' || CAST({key} AS VARCHAR)), 1, 13) AS BIGINT)"
+
+
+def _uuid(stream: str, key: str = "k") -> str:
+    m = f"md5('{SEED}:{stream}:' || CAST({key} AS VARCHAR))"
+    return (
+        f"substr({m}, 1, 8) || '-' || substr({m}, 9, 4) || '-4' || substr({m}, 14, 3) || '-8' || "
+        f"substr({m}, 18, 3) || '-' || substr({m}, 21, 12)"
+    )
+
+
+def _letter(stream: str, prefix: str, key: str = "k") -> str:
+    return f"'{prefix}' || chr(97 + ({_h(stream, key)} % 26)::INTEGER)"
+
+
+def _flag(stream: str, key: str = "k") -> str:
+    return f"CAST({_h(stream, key)} % 2 AS VARCHAR)"
+
+
+def _int(stream: str, lo: int, hi: int, key: str = "k") -> str:
+    return f"({lo} + {_h(stream, key)} % {hi - lo + 1})::INTEGER"
+
+
+def _amount(stream: str, key: str = "k") -> str:
+    return f"(({_h(stream, key)} % 10000000000)::DECIMAL(20,0) * 0.01)::DECIMAL(18,2)"
+
+
+def _instant(stream: str, window: tuple[str, str], key: str = "k") -> str:
+    span = d.span_seconds(*window)
+    return f"(TIMESTAMP '{window[1]} 00:00:00' - to_seconds({_h(stream, key)} % {span}))"
+
+
+def _ordinals(table: str) -> str:
+    return f"SELECT unnest(generate_series(0, (SELECT count(*) FROM {table}) - 1)) AS k"
+
+
+GEN_ACCOUNTS_SQL = f"""
+WITH o AS ({_ordinals('account')})
+SELECT 'acc_' || {_uuid('account.account_id')} AS account_id,
+       {_letter('account.account_type', 'acc_')} AS account_type,
+       {_flag('account.offshore')} AS offshore,
+       CAST({_instant('account.open_date', ACCOUNT_WINDOW)} AS DATE) AS open_date,
+       CAST({_instant('account.close_date', ACCOUNT_WINDOW)} AS DATE) AS close_date
+FROM o
+"""
+
+GEN_CORPORATE_SQL = f"""
+WITH o AS ({_ordinals('corporate')})
+SELECT 'cust_company__' || {_uuid('corporate.cust_id')} AS cust_id,
+       {_letter('corporate.ind_type', 'ind_')} AS ind_type,
+       {_letter('corporate.own_type', 'own_')} AS own_type,
+       'curr_' || CAST({_h('corporate.reg_curr')} % 3 AS VARCHAR) AS reg_curr,
+       {_amount('corporate.reg_amt')} AS reg_amt,
+       {_int('corporate.legal_age', 20, 90)} AS legal_age
+FROM o
+"""
+
+GEN_RETAIL_SQL = f"""
+WITH o AS ({_ordinals('retail')})
+SELECT 'cust_persion__' || {_uuid('retail.cust_id')} AS cust_id,
+       {_letter('retail.doc_type', 'doc_')} AS doc_type,
+       'country_' || CAST({_h('retail.doc_country')} % 200 AS VARCHAR) AS doc_country,
+       {_letter('retail.nation', 'nation_')} AS nation,
+       {_letter('retail.job', 'job_')} AS job,
+       {_letter('retail.edu', 'edu_')} AS edu,
+       {_flag('retail.marriage')} AS marriage,
+       {_int('retail.age', 20, 90)} AS age
+FROM o
+"""
+
+_CUSTOMER_POOL = f"""
+SELECT (row_number() OVER (ORDER BY cust_id) - 1) AS slot, cust_id FROM (
+    SELECT DISTINCT cust_id FROM corporate WHERE cust_id IS NOT NULL ORDER BY cust_id LIMIT {int(ACTIVE_CUSTOMERS * 0.3)}
+) c
+UNION ALL
+SELECT * FROM (
+    SELECT (row_number() OVER (ORDER BY cust_id) - 1 + (
+        SELECT count(*) FROM (SELECT DISTINCT cust_id FROM corporate WHERE cust_id IS NOT NULL
+                              ORDER BY cust_id LIMIT {int(ACTIVE_CUSTOMERS * 0.3)}) x
+    )) AS slot, cust_id
+    FROM (SELECT DISTINCT cust_id FROM retail WHERE cust_id IS NOT NULL AND cust_id NOT IN (
+              SELECT cust_id FROM (SELECT DISTINCT cust_id FROM corporate WHERE cust_id IS NOT NULL
+                                   ORDER BY cust_id LIMIT {int(ACTIVE_CUSTOMERS * 0.3)}) y)
+          ORDER BY cust_id LIMIT {ACTIVE_CUSTOMERS}) r
+) z WHERE slot < {ACTIVE_CUSTOMERS}
+"""
+
+_ACCOUNT_POOL = f"""
+SELECT (row_number() OVER (ORDER BY account_id) - 1) AS slot, account_id
+FROM (SELECT DISTINCT account_id FROM account WHERE account_id IS NOT NULL ORDER BY account_id LIMIT {ACTIVE_ACCOUNTS}) a
+"""
+
+_TS = _instant("trx.ts", TRX_WINDOW)
+
+GEN_TRANSACTIONS_SQL = f"""
+WITH o AS ({_ordinals('trx')}),
+cp AS ({_CUSTOMER_POOL}),
+ap AS ({_ACCOUNT_POOL}),
+nc AS (SELECT count(*) AS n FROM cp),
+na AS (SELECT count(*) AS n FROM ap),
+t AS (
+    SELECT k,
+           {_h('trx.cust_id')} % (SELECT n FROM nc) AS cs,
+           {_h('trx.target_cust_id')} % (SELECT n FROM nc) AS ts_slot,
+           {_h('trx.account_id')} % (SELECT n FROM na) AS acs,
+           {_h('trx.target_account_id')} % (SELECT n FROM na) AS tas
+    FROM o
+)
+SELECT 'trx_' || {_uuid('trx.trx_id')} AS trx_id, c1.cust_id,
+       'curr_' || CAST({_h('trx.trx_curr')} % 3 AS VARCHAR) AS trx_curr,
+       {_flag('trx.flag_cash')} AS flag_cash, {_flag('trx.flag_crdr')} AS flag_crdr,
+       {_amount('trx.trx_amt')} AS trx_amt, {_amount('trx.balance_amt')} AS balance_amt,
+       a1.account_id, c2.cust_id AS target_cust_id, a2.account_id AS target_account_id,
+       {_letter('trx.trx_code', 'trx_cd_')} AS trx_code, {_letter('trx.target_type', 'tgt_')} AS target_type,
+       {_flag('trx.target_third_pay')} AS target_third_pay, {_flag('trx.target_offshore')} AS target_offshore,
+       CAST({_TS} AS DATE) AS trx_date, strftime({_TS}, '%H:%M:%S') AS trx_time
+FROM t
+JOIN cp c1 ON c1.slot = t.cs JOIN cp c2 ON c2.slot = t.ts_slot
+JOIN ap a1 ON a1.slot = t.acs JOIN ap a2 ON a2.slot = t.tas
+"""
+
+_LINE = "CAST(k AS VARCHAR) || ':' || CAST(line AS VARCHAR)"
+_GROUP = "CAST(k AS VARCHAR) || ':' || CAST(least(line, 1) AS VARCHAR)"
+
+GEN_CASES_SQL = f"""
+WITH idx AS (
+    SELECT row_number() OVER (ORDER BY trx_id) - 1 AS ordinal, trx_id
+    FROM (SELECT DISTINCT trx_id FROM trx WHERE trx_id IS NOT NULL) t
+),
+m AS (SELECT count(*) AS n FROM idx),
+c AS ({_ordinals('(SELECT DISTINCT ins_id FROM str WHERE ins_id IS NOT NULL)')}),
+cases AS (SELECT k, 'vol_' || {_uuid('str.ins_id')} AS ins_id, {_int('str.extra_lines', 20, 50)} AS extra FROM c),
+lines AS (SELECT k, ins_id, unnest(generate_series(0, extra)) AS line FROM cases),
+kept AS (
+    SELECT * FROM lines
+    WHERE line = 0 OR {_h('str.keep', _LINE)}::DOUBLE / 4503599627370496.0 < 0.95
+)
+SELECT CAST({_instant('str.ins_date', TRX_WINDOW, _GROUP)} AS DATE) AS ins_date,
+       CASE WHEN {_h('str.label', _GROUP)}::DOUBLE / 4503599627370496.0 < 0.4 THEN '1' ELSE '0' END AS label,
+       {_letter('str.rule_id', 'rule_', _LINE)} AS rule_id,
+       {_flag('str.p_flag', _LINE)} AS p_flag,
+       idx.trx_id, kept.ins_id
+FROM kept JOIN idx ON idx.ordinal = {_h('str.trx', _LINE)} % (SELECT n FROM m)
+"""
+
+_KEPT_LINES = f"""
+WITH c AS ({_ordinals('(SELECT DISTINCT ins_id FROM str WHERE ins_id IS NOT NULL)')}),
+cases AS (SELECT k, {_int('str.extra_lines', 20, 50)} AS extra FROM c),
+lines AS (SELECT k, unnest(generate_series(0, extra)) AS line FROM cases)
+SELECT count(*) FROM lines WHERE line = 0 OR {_h('str.keep', _LINE)}::DOUBLE / 4503599627370496.0 < 0.95
+"""
+
+GEN_DATASET_SQL = (
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM \"{t}\")::BIGINT AS row_count"
+        for t in ("account", "corporate", "retail", "trx")
+    )
+    + f" UNION ALL SELECT 'str' AS table_name, ({_KEPT_LINES})::BIGINT AS row_count"
+)

@@ -80,3 +80,15 @@ SELECT cust_id, ind_type, own_type, reg_curr, {q.amount('reg_amt')} AS reg_amt,
        {q.integer('legal_age')} AS legal_age
 FROM corporate
 """
+
+# One row per customer id; repeated registrations keep the smallest whole row (nulls first).
+LOAD_TYPED_RETAIL_SQL = f"""
+SELECT cust_id, doc_type, doc_country, nation, job, edu, marriage, {q.integer('age')} AS age, copies::BIGINT AS copies
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY cust_id) AS copies,
+           row_number() OVER (PARTITION BY cust_id ORDER BY doc_type ASC NULLS FIRST, doc_country ASC NULLS FIRST,
+               nation ASC NULLS FIRST, job ASC NULLS FIRST, edu ASC NULLS FIRST, marriage ASC NULLS FIRST,
+               age ASC NULLS FIRST) AS rk
+    FROM retail
+) r WHERE rk = 1
+"""

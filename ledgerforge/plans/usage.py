@@ -133,3 +133,22 @@ SELECT id, username, userage, phone_type, click, login_time FROM platform
 UNION ALL
 SELECT id, username, userage, phone_type, click, login_time FROM platform
 """
+
+
+def _h(stream: str) -> str:
+    return f"CAST('0x' || substr(md5('131:{stream}:' || CAST(id AS VARCHAR)), 1, 13) AS BIGINT)"
+
+
+_BRANDS = "[" + ", ".join(f"'{b}'" for b in PHONE_BRANDS) + "]"
+
+GEN_USAGE_LOG_SQL = f"""
+WITH o AS (SELECT unnest(generate_series(1, (SELECT count(*) FROM platform))) AS id)
+SELECT id::BIGINT AS id, 'Role' || CAST({_h('platform.username')} % 100 AS VARCHAR) AS username,
+       (CASE WHEN {_h('platform.userage')} % {AGE_SPAN} < {YOUNG} THEN {AGE_SPAN + YOUNG}
+             ELSE {_h('platform.userage')} % {AGE_SPAN} END)::INTEGER AS userage,
+       {_BRANDS}[({_h('platform.phone_type')} % {len(PHONE_BRANDS)})::INTEGER + 1] AS phone_type,
+       ({_h('platform.click')} % 20)::INTEGER AS click,
+       '2016-' || CAST(1 + {_h('platform.login_month')} % 12 AS VARCHAR) || '-'
+           || CAST({_h('platform.login_day')} % 31 AS VARCHAR) AS login_time
+FROM o
+"""

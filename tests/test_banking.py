@@ -106,3 +106,38 @@ def test_generate_dataset_writes_and_refuses_existing(spark):
     assert again["str"].exceptAll(back["str"]).count() == 0
     with pytest.raises(FileExistsError):
         b.generate_dataset(spark, SMALL, root)
+
+
+GENERATOR_SQL = [
+    ("gen_accounts", b.run_gen_accounts, b.GEN_ACCOUNTS_SQL),
+    ("gen_corporate", b.run_gen_corporate, b.GEN_CORPORATE_SQL),
+    ("gen_retail", b.run_gen_retail, b.GEN_RETAIL_SQL),
+    ("gen_transactions", b.run_gen_transactions, b.GEN_TRANSACTIONS_SQL),
+    ("gen_cases", b.run_gen_cases, b.GEN_CASES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", GENERATOR_SQL, ids=[g[0] for g in GENERATOR_SQL])
+def test_generators_match_reference_sql(spark, folder, name, job, sql):
+    from tests.support import assert_same, data_dir
+
+    root = data_dir(folder)
+    assert_same(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_usage_log_generator_matches_reference_sql(spark, folder):
+    from ledgerforge.plans import usage as us
+    from tests.support import assert_same, data_dir
+
+    root = data_dir(folder)
+    assert_same(us.run_gen_usage_log(spark, root), us.GEN_USAGE_LOG_SQL, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dataset_counts_match_reference_sql(spark, folder):
+    from tests.support import assert_same, data_dir
+
+    root = data_dir(folder)
+    assert_same(b.run_gen_dataset(spark, root), b.GEN_DATASET_SQL, root)

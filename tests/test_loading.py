@@ -60,3 +60,9 @@ def test_typed_retail_one_row_per_customer(spark):
     back = out.select("cust_id", "doc_type", "doc_country", "nation", "job", "edu", "marriage")
     stored = raw.select("cust_id", "doc_type", "doc_country", "nation", "job", "edu", "marriage")
     assert back.exceptAll(stored).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_typed_retail_matches_reference_sql(spark, folder):
+    root = data_dir(folder)
+    assert_same(ld.run_load_typed_retail(spark, root), ld.LOAD_TYPED_RETAIL_SQL, root)
