@@ -58,3 +58,20 @@ WITH RECURSIVE e AS (
 )
 SELECT cust_id, min(hop)::INTEGER AS hop FROM walk GROUP BY cust_id
 """
+
+# Transitive closure of the customer graph; fine for small tables, quadratic in component size.
+PARTY_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+    SELECT cust_id AS src, target_cust_id AS dst FROM trx WHERE cust_id IS NOT NULL AND target_cust_id IS NOT NULL
+    UNION
+    SELECT target_cust_id, cust_id FROM trx WHERE cust_id IS NOT NULL AND target_cust_id IS NOT NULL
+), nodes AS (
+    SELECT DISTINCT c AS node FROM (SELECT cust_id AS c FROM trx UNION ALL SELECT target_cust_id FROM trx) x
+    WHERE c IS NOT NULL
+), reach(start, node) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.start, e.dst FROM reach r JOIN e ON e.src = r.node
+)
+SELECT start AS cust_id, min(node) AS component_id, count(*)::BIGINT AS component_size FROM reach GROUP BY start
+"""

@@ -116,3 +116,9 @@ def test_heavy_customers(spark, folder):
         assert abs(est - counts[c]) <= 0.001 * n
     top = counts.most_common(1)[0][0]
     assert top in got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_components_match_closure_sql(spark, folder):
+    root = data_dir(folder)
+    assert_same(nw.run_party_components(spark, root), nw.PARTY_COMPONENTS_SQL, root)
