@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,9 @@ def approx_heavy_customers(trx: DataFrame, share: float = 0.01, slack: float = 0
 
     The frequent-items pass at support ``share * (1 - slack)`` returns every
     customer above it, plus some below; at most 1/support candidates survive,
-    which bounds the broadcast used to count them exactly.
+    which bounds the broadcast used to count them exactly. The reported
+    counts are therefore exact, and so is the threshold test (decimal
+    arithmetic).
     """
     rows = trx.select("cust_id").where(F.col("cust_id").isNotNull())
     support = share * (1.0 - slack)
@@ -60,4 +64,4 @@ def approx_heavy_customers(trx: DataFrame, share: float = 0.01, slack: float = 0
         rows.join(broadcast_bounded(candidates, bound), "cust_id", "left_semi")
         .groupBy("cust_id").agg(F.count(F.lit(1)).cast("long").alias("approx_count"))
     )
-    return counted.where(F.col("approx_count") >= total * F.lit(share))
+    return counted.where(F.col("approx_count") >= total * F.lit(Decimal(str(share))))

@@ -75,3 +75,10 @@ WITH RECURSIVE e AS (
 )
 SELECT start AS cust_id, min(node) AS component_id, count(*)::BIGINT AS component_size FROM reach GROUP BY start
 """
+
+# The heavy-customer counts are exact (candidates are counted exactly), so they can be stated.
+APPROX_HEAVY_CUSTOMERS_SQL = """
+WITH t AS (SELECT cust_id FROM trx WHERE cust_id IS NOT NULL)
+SELECT cust_id, count(*)::BIGINT AS approx_count FROM t GROUP BY cust_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM t)
+"""

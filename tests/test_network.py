@@ -122,3 +122,9 @@ def test_heavy_customers(spark, folder):
 def test_components_match_closure_sql(spark, folder):
     root = data_dir(folder)
     assert_same(nw.run_party_components(spark, root), nw.PARTY_COMPONENTS_SQL, root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_heavy_customers_match_exact_sql(spark, folder):
+    root = data_dir(folder)
+    assert_same(nw.run_approx_heavy_customers(spark, root), nw.APPROX_HEAVY_CUSTOMERS_SQL, root)
