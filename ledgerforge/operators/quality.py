@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import DECIMAL, ISO_TIME, iso_date
-from ledgerforge.operators.joins import broadcast_bounded, materialize
+from ledgerforge.operators.joins import broadcast_bounded, broadcast_limit, materialize
 
 UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
@@ -74,8 +74,9 @@ def orphan_keys(trx: DataFrame, cases: DataFrame, retail: DataFrame, corporate:
         cases.select(F.lit("str").alias("table_name"), F.lit("trx_id").alias("column_name"),
                      F.lit("trx").alias("domain"), F.col("trx_id").alias("value"))
     )
-    counted = refs.where(F.col("value").isNotNull()).groupBy("table_name", "column_name", "domain", "value").agg(
-        F.count(F.lit(1)).cast("long").alias("rows")
+    counted = materialize(
+        refs.where(F.col("value").isNotNull()).groupBy("table_name", "column_name", "domain", "value")
+        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
     )
     keys = (
         retail.select(F.lit("customer").alias("domain"), F.col("cust_id").alias("value"))
@@ -84,6 +85,12 @@ def orphan_keys(trx: DataFrame, cases: DataFrame, retail: DataFrame, corporate:
         .unionByName(trx.select(F.lit("trx").alias("domain"), F.col("trx_id").alias("value")))
         .where(F.col("value").isNotNull())
     )
+    n = counted.count()
+    if n <= broadcast_limit(counted):
+        # referenced values are few next to the key tables: find the ones that exist by a
+        # broadcast semi join, so the key tables are filtered where they are read
+        wanted = counted.select("domain", "value").distinct()
+        keys = keys.join(broadcast_bounded(wanted, n), ["domain", "value"], "left_semi")
     return counted.join(keys, ["domain", "value"], "left_anti").select("table_name", "column_name", "value", "rows")
 
 

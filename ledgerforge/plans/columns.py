@@ -8,7 +8,6 @@ other row orders give the same column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerforge.functions import draws as d
 from ledgerforge.functions.reshape import as_strings, replace_below, split_timestamp, with_date_text

@@ -1,7 +1,6 @@
 import math
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from ledgerforge.operators.rows import key_pool, mix_pools
 from ledgerforge.plans import banking as b

@@ -1,5 +1,4 @@
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
