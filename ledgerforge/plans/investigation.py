@@ -118,18 +118,24 @@ def enrich(rows: DataFrame, retail: DataFrame, corporate: DataFrame, account: Da
     return out.select(*ENRICHED_COLUMNS)
 
 
-def _account_slice(account: DataFrame, rows: DataFrame) -> DataFrame:
-    """Accounts used as own account by ``rows``, broadcast when few enough.
-
-    The distinct account ids of the rows are counted first. account_id is the
-    account table's key, so the slice holds at most that many rows; within
-    the limit the account table is cut down without a shuffle, beyond it the
-    full table is joined by a shuffle.
+def used_slice(dim: DataFrame, key: str, rows: DataFrame, unique_key: bool) -> DataFrame:
+    """Rows of ``dim`` whose ``key`` occurs in ``rows``, broadcast when few enough.
+
+    The distinct keys of ``rows`` are counted first (an aggregation that
+    combines map-side, so a hot key costs one row per task). When they fit a
+    broadcast, ``dim`` is cut down to them without a shuffle; the cut side
+    then holds one row per key when ``key`` is the table's key, and is
+    counted otherwise. Beyond the limit ``dim`` is returned whole and joins by
+    a shuffle, with adaptive execution splitting a skewed key.
     """
-    ids, n = broadcast_counted(rows.select("account_id").where(F.col("account_id").isNotNull()).distinct())
-    if n > broadcast_limit(account):
-        return account
-    return broadcast_bounded(account.join(ids, "account_id", "left_semi"), n)
+    ids, n = broadcast_counted(rows.select(key).where(F.col(key).isNotNull()).distinct())
+    if n > broadcast_limit(dim):
+        return dim
+    sliced = dim.join(ids, key, "left_semi")
+    if unique_key:
+        return broadcast_bounded(sliced, n)
+    side, _ = broadcast_counted(sliced)
+    return side
 
 
 def enriched_transactions(
@@ -151,28 +157,29 @@ def enriched_transactions(
     rel = party_transactions(trx, parties, p)
     r = _dimension_slice(retail, parties, p)
     c = _dimension_slice(corporate, parties, p, unique_key=True)
-    a = _account_slice(account, rel)
+    a = used_slice(account, "account_id", rel, unique_key=True)
     return enrich(rel, r, c, a)
 
 
-def _enrich_one(trx: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+def _enrich_one(trx: DataFrame, dim: DataFrame, key: str, attrs: list[str], unique_key: bool) -> DataFrame:
     t = trx.select("trx_id", "cust_id", "account_id", "trx_amt")
-    return t.join(dim.select(key, *attrs), key, "left").select("trx_id", "cust_id", "account_id", "trx_amt", *attrs)
+    side = used_slice(dim.select(key, *attrs), key, t, unique_key)
+    return t.join(side, key, "left").select("trx_id", "cust_id", "account_id", "trx_amt", *attrs)
 
 
 def enrich_retail(trx: DataFrame, retail: DataFrame) -> DataFrame:
     """Every trx row with its own customer's retail attributes (null when not retail)."""
-    return _enrich_one(trx, retail, "cust_id", RETAIL_ATTRS)
+    return _enrich_one(trx, retail, "cust_id", RETAIL_ATTRS, unique_key=False)
 
 
 def enrich_corporate(trx: DataFrame, corporate: DataFrame) -> DataFrame:
     """Every trx row with its own customer's corporate attributes (null when not corporate)."""
-    return _enrich_one(trx, corporate, "cust_id", CORPORATE_ATTRS)
+    return _enrich_one(trx, corporate, "cust_id", CORPORATE_ATTRS, unique_key=True)
 
 
 def enrich_account(trx: DataFrame, account: DataFrame) -> DataFrame:
     """Every trx row with its own account's attributes; the target account is not looked up."""
-    return _enrich_one(trx, account, "account_id", ACCOUNT_ATTRS)
+    return _enrich_one(trx, account, "account_id", ACCOUNT_ATTRS, unique_key=True)
 
 
 def case_counts(cases: DataFrame) -> DataFrame:
