@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.draws import unit
 from ledgerforge.functions.text import decimal_text, integer_text
-from ledgerforge.operators.joins import broadcast_bounded
-from ledgerforge.plans.investigation import reported_ids
+from ledgerforge.operators.joins import broadcast_bounded, broadcast_counted, broadcast_limit
+from ledgerforge.operators.quality import dedup_by_key
+from ledgerforge.plans.investigation import reported_ids, used_slice
 from ledgerforge.sources.dataset import read_dataset
 
 CATEGORICAL = [
@@ -48,9 +49,20 @@ def customer_kinds(retail: DataFrame, corporate: DataFrame) -> DataFrame:
     )
 
 
-def transaction_features(trx: DataFrame, customers: DataFrame, account: DataFrame) -> DataFrame:
-    """Feature columns for each transaction row (copies included)."""
-    acc = account.select("account_id", "account_type", "offshore").dropDuplicates(["account_id"])
+def transaction_features(trx: DataFrame, retail: DataFrame, corporate: DataFrame, account: DataFrame) -> DataFrame:
+    """Feature columns for each transaction row (copies included).
+
+    Customer and account tables are cut down to the ids the transactions
+    use before they are aggregated and joined, so a small active set of
+    customers broadcasts instead of shuffling the transactions.
+    """
+    acc = used_slice(account.select("account_id", "account_type", "offshore"), "account_id", trx, unique_key=True)
+    ids, n = broadcast_counted(trx.select("cust_id").where(F.col("cust_id").isNotNull()).distinct())
+    if n <= broadcast_limit(retail):
+        retail, corporate = retail.join(ids, "cust_id", "left_semi"), corporate.join(ids, "cust_id", "left_semi")
+        customers = broadcast_bounded(customer_kinds(retail, corporate), n)
+    else:
+        customers = customer_kinds(retail, corporate)
     t = trx.select(
         "trx_id", "cust_id", "account_id", "trx_curr", "flag_cash", "flag_crdr", "trx_code", "target_type",
         "target_third_pay", "target_offshore",
@@ -71,8 +83,8 @@ def transaction_features(trx: DataFrame, customers: DataFrame, account: DataFram
 def labelled_lines(trx, cases, retail, corporate, account) -> DataFrame:
     """Labelled case lines joined to the features of the transaction they report."""
     n = cases.count()
-    reported = trx.join(broadcast_bounded(reported_ids(cases), n), "trx_id", "left_semi").dropDuplicates(["trx_id"])
-    feats = transaction_features(reported, customer_kinds(retail, corporate), account)
+    reported = dedup_by_key(trx.join(broadcast_bounded(reported_ids(cases), n), "trx_id", "left_semi"), "trx_id")
+    feats = transaction_features(reported, retail, corporate, account)
     lines = cases.where(F.col("label").isin("0", "1")).select(
         "ins_id", "trx_id", F.col("label").cast("double").alias("y")
     )
@@ -126,7 +138,7 @@ def case_label_model(trx, cases, retail, corporate, account) -> DataFrame:
 def transaction_risk_scores(trx, cases, retail, corporate, account) -> DataFrame:
     """Every distinct transaction with its suspicion score from a model trained on all labelled lines."""
     model = fit(labelled_lines(trx, cases, retail, corporate, account))
-    feats = transaction_features(trx.dropDuplicates(["trx_id"]), customer_kinds(retail, corporate), account)
+    feats = transaction_features(dedup_by_key(trx, "trx_id"), retail, corporate, account)
     return score(model, feats).select("trx_id", "cust_id", F.col("score").cast("double"))
 
 
