@@ -27,7 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CONF} is not set; point it at a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="ledgerforge-")
-        spark.conf.set(CONF, root)
+        try:
+            spark.conf.set(CONF, root)
+        except Exception:
+            # core settings can be read-only at runtime; the context's checkpoint folder,
+            # set below, then carries the choice for later calls
+            pass
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
