@@ -92,12 +92,12 @@ def labelled_lines(trx, cases, retail, corporate, account) -> DataFrame:
 
 
 def pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def split_by_case(lines: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -107,7 +107,12 @@ def split_by_case(lines: DataFrame, test_share: float = 0.2, seed: int = SEED) -
 
 
 def fit(lines: DataFrame) -> PipelineModel:
-    return pipeline().fit(lines)
+    """Fits the pipeline; the labelled lines (bounded by the case lines) are cached while it runs."""
+    lines = lines.cache()
+    try:
+        return pipeline().fit(lines)
+    finally:
+        lines.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
