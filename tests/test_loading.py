@@ -66,3 +66,14 @@ def test_typed_retail_one_row_per_customer(spark):
 def test_typed_retail_matches_reference_sql(spark, folder):
     root = data_dir(folder)
     assert_same(ld.run_load_typed_retail(spark, root), ld.LOAD_TYPED_RETAIL_SQL, root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_good_and_quarantined_rows_add_up(spark, folder, tmp_path):
+    root = data_dir(folder)
+    for name, kind in [("trx", ty.typed_transactions), ("account", ty.typed_accounts), ("str", ty.typed_cases)]:
+        raw = read_table(spark, root, name)
+        split = ty.write_split(kind(raw), str(tmp_path / f"{name}-good"), str(tmp_path / f"{name}-bad"))
+        assert split.good.count() + split.bad.count() == raw.count(), name
+        # quarantined rows are kept exactly as they arrived
+        assert split.bad.drop("failed_columns").exceptAll(raw).count() == 0, name

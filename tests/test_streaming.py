@@ -74,3 +74,20 @@ def test_replayed_micro_batch_counts_once(spark, tmp_path):
     log = read_epochs(spark, out, "k string, n long")
     assert log.count() == 3
     assert sorted(map(tuple, latest(log, ["k"]).collect())) == [("a", 5), ("b", 2)]
+
+
+def test_alerts_and_usage_counts_resume(spark, tmp_path):
+    root = data_dir("odd")
+    trx = spark.read.parquet(f"{root}/trx.parquet")
+    cases = spark.read.parquet(f"{root}/str.parquet")
+    log = spark.read.parquet(f"{root}/platform.parquet")
+    src_s, src_p = str(tmp_path / "str"), str(tmp_path / "platform")
+    out_a, ck_a = str(tmp_path / "alerts"), str(tmp_path / "alerts_ck")
+    out_u, ck_u = str(tmp_path / "usage"), str(tmp_path / "usage_ck")
+    for s_part, p_part in zip(_chunks(spark, cases, "ins_date", 3), _chunks(spark, log, "id", 3)):
+        s_part.coalesce(1).write.mode("append").parquet(src_s)
+        p_part.coalesce(1).write.mode("append").parquet(src_p)
+        run_available(sj.start_case_alerts(table_stream(spark, src_s), trx, out_a, ck_a))
+        run_available(sj.start_usage_counts(table_stream(spark, src_p), out_u, ck_u))
+    assert rows_of(sj.case_alerts_result(spark, out_a)) == bag(duck(so.STREAMING_CASE_ALERTS_SQL, root))
+    assert rows_of(sj.usage_counts_result(spark, out_u)) == bag(duck(so.STREAMING_USAGE_COUNTS_SQL, root))
