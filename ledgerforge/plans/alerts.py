@@ -4,6 +4,8 @@
   just under a reporting threshold on one day.
 * Offshore exposure: how much of each involved party's activity touches an
   offshore account, its own or the counterparty's.
+* Pass-through accounts: account-days where money arriving (as counterparty
+  account) and money leaving (as own account) nearly cancel, a layering sign.
 
 Both are per-key aggregations that combine map-side, so a hot customer is
 reduced to one row per task before any shuffle. Transactions count once per
@@ -12,6 +14,8 @@ trx_id; only repeated ids are grouped to drop redelivered copies.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +81,42 @@ def offshore_exposure(trx: DataFrame, cases: DataFrame, account: DataFrame) -> D
     )
 
 
+# An account-day passes money through when both sides reach PASS_MIN and differ by at most PASS_GAP.
+PASS_MIN = 10_000
+PASS_GAP = 0.1
+
+
+def pass_through_accounts(trx: DataFrame, minimum: int = PASS_MIN, gap: float = PASS_GAP) -> DataFrame:
+    """Account-days with money in and out of similar size: in and out both >= minimum, within ``gap``."""
+    t = dedup_by_key(trx.select("trx_id", "account_id", "target_account_id", "trx_amt", "trx_date"), "trx_id")
+    amt = decimal_text("trx_amt")
+    day = iso_date("trx_date")
+    sides = t.select(
+        day.alias("trx_date"), amt.alias("amt"),
+        F.explode(F.array(
+            F.struct(F.col("account_id").alias("account"), F.lit(False).alias("incoming")),
+            F.struct(F.col("target_account_id").alias("account"), F.lit(True).alias("incoming")),
+        )).alias("s"),
+    ).select("trx_date", "amt", "s.account", "s.incoming").where(
+        F.col("account").isNotNull() & F.col("trx_date").isNotNull() & F.col("amt").isNotNull()
+    )
+    per = sides.groupBy(F.col("account").alias("account_id"), "trx_date").agg(
+        F.sum(F.when(F.col("incoming"), 1).otherwise(0)).cast("long").alias("in_trx"),
+        F.sum(F.when(~F.col("incoming"), 1).otherwise(0)).cast("long").alias("out_trx"),
+        F.coalesce(F.sum(F.when(F.col("incoming"), F.col("amt"))), F.lit(0)).cast(TOTAL).alias("in_amt"),
+        F.coalesce(F.sum(F.when(~F.col("incoming"), F.col("amt"))), F.lit(0)).cast(TOTAL).alias("out_amt"),
+    )
+    big = F.greatest("in_amt", "out_amt")
+    return per.where(
+        (F.col("in_amt") >= minimum) & (F.col("out_amt") >= minimum)
+        & (F.abs(F.col("in_amt") - F.col("out_amt")) <= big * F.lit(Decimal(str(gap))))
+    )
+
+
+def run_pass_through_accounts(spark, root):
+    return pass_through_accounts(read_table(spark, root, "trx"))
+
+
 def run_structuring_alerts(spark, root):
     return structuring_alerts(read_table(spark, root, "trx"))
 
@@ -118,3 +158,23 @@ SELECT p.cust_id, coalesce(g.own_trx, 0)::BIGINT AS own_trx, coalesce(g.offshore
        coalesce(g.own_amt, 0)::DECIMAL(28,2) AS own_amt, coalesce(g.offshore_amt, 0)::DECIMAL(28,2) AS offshore_amt
 FROM parties p LEFT JOIN g ON p.cust_id = g.cust_id
 """
+
+PASS_THROUGH_ACCOUNTS_SQL = f"""
+WITH t AS (SELECT DISTINCT trx_id, account_id, target_account_id, trx_amt, trx_date FROM trx),
+s AS (
+    SELECT account_id AS account, false AS incoming, {q.iso_date('trx_date')} AS d, {q.amount('trx_amt')} AS amt FROM t
+    UNION ALL
+    SELECT target_account_id, true, {q.iso_date('trx_date')}, {q.amount('trx_amt')} FROM t
+),
+g AS (
+    SELECT account AS account_id, d AS trx_date,
+           sum(CASE WHEN incoming THEN 1 ELSE 0 END)::BIGINT AS in_trx,
+           sum(CASE WHEN incoming THEN 0 ELSE 1 END)::BIGINT AS out_trx,
+           coalesce(sum(CASE WHEN incoming THEN amt END), 0)::DECIMAL(28,2) AS in_amt,
+           coalesce(sum(CASE WHEN incoming THEN NULL ELSE amt END), 0)::DECIMAL(28,2) AS out_amt
+    FROM s WHERE account IS NOT NULL AND d IS NOT NULL AND amt IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM g
+WHERE in_amt >= {PASS_MIN} AND out_amt >= {PASS_MIN}
+  AND abs(in_amt - out_amt) <= greatest(in_amt, out_amt) * {PASS_GAP}
+"""
