@@ -112,11 +112,13 @@ def party_exposure(trx: DataFrame, cases: DataFrame) -> DataFrame:
 
 def top_customers(trx: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with most distinct transactions as cust_id; ties by smallest id."""
+    once = dedup_by_key(trx.select("trx_id", "cust_id"), "trx_id")
     per = (
-        dedup_by_key(trx.select("trx_id", "cust_id"), "trx_id").where(F.col("cust_id").isNotNull())
+        once.where(F.col("cust_id").isNotNull())
         .groupBy("cust_id").agg(F.count(F.lit(1)).cast("long").alias("trx_count"))
     )
-    total = trx.select(F.count_distinct("trx_id")).scalar()
+    # one row per distinct trx_id already, so the total is a plain count, not a distinct count
+    total = once.where(F.col("trx_id").isNotNull()).agg(F.count(F.lit(1))).scalar()
     order = [F.col("trx_count").desc(), F.col("cust_id").asc()]
     top = per.orderBy(*order).limit(k)
     return top.select(
