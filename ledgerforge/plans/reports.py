@@ -75,14 +75,18 @@ def party_exposure(trx: DataFrame, cases: DataFrame) -> DataFrame:
     """Per involved party: own and counterpart transactions, own amount, cases it appears in."""
     n = cases.count()
     parties = involved_parties(trx, cases, n).where(F.col("c_id").isNotNull()).select(F.col("c_id").alias("party"))
-    sides = dedup_by_key(trx.select("trx_id", "trx_amt", "cust_id", "target_cust_id"), "trx_id").select(
+    sides = trx.select(
         "trx_id", "trx_amt",
         F.explode(F.array(
             F.struct(F.lit(True).alias("own"), F.col("cust_id").alias("party")),
             F.struct(F.lit(False).alias("own"), F.col("target_cust_id").alias("party")),
         )).alias("side"),
     ).select("trx_id", "trx_amt", "side.own", "side.party")
-    touched = sides.join(broadcast_bounded(parties, 2 * n), "party", "left_semi")
+    # keep the parties' sides first (broadcast, no shuffle), then drop stored copies among those only
+    near = sides.join(broadcast_bounded(parties, 2 * n), "party", "left_semi")
+    touched = dedup_by_key(
+        near.withColumn("side_key", F.concat_ws("|", F.col("trx_id"), F.col("own").cast("string"))), "side_key"
+    )
     activity = touched.groupBy("party").agg(
         _count_if(F.col("own")).alias("own_trx"),
         _count_if(~F.col("own")).alias("counterpart_trx"),
