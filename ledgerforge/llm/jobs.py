@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm import language, packing, quality, rules, token_counts
+from ledgerforge.llm import fingerprint, language, mixing, neardup, packing, quality, rules, secret_scan, sharding, token_counts
 from ledgerforge.llm.tables import read, remainder
 from ledgerforge.llm.vocabulary import word_tokenizer
 
@@ -43,3 +43,45 @@ def run_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and keep-or-drop verdicts of the quality rules for all documents."""
     documents = read(spark, root, "documents")
     return rules.judge(documents, rules.fit_rules(documents, read(spark, root, "labels")))
+
+
+def run_sharding(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, equal texts together."""
+    dealt = sharding.balanced_shards(read(spark, root, "documents"), 8)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every credential in all documents, with a digest of those that the general rules find."""
+    found = secret_scan.find_secrets(read(spark, root, "documents"))
+    general = F.filter("spans", lambda s: s["rank"] < len(secret_scan.GENERAL))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}") for rule in secret_scan.GENERAL
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(secret_scan.span_texts(general).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.span_texts(F.col("spans")).alias("spans"),
+    )
+
+
+def run_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, with their likeness to an edited form and to the next document."""
+    return fingerprint.compare_edited(read(spark, root, "documents"))
+
+
+#: The share of words that each language shall have in the training mix.
+LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+
+
+def run_mixing(spark: SparkSession, root: str) -> DataFrame:
+    """How often to use each document so that the languages reach their shares of the mix."""
+    documents = read(spark, root, "documents")
+    return mixing.document_rates(documents, mixing.fit_mix(documents, LANGUAGE_SHARES))
+
+
+def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their three-word shingles."""
+    return neardup.near_duplicates(read(spark, root, "documents"), size=3, percent=85)

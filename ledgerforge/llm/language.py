@@ -8,7 +8,8 @@ the others. Texts whose two cheapest codewords cost nearly the same are
 flagged as ambiguous.
 
 Classifiers learn from at most about ``most`` rows of each language and read
-whole texts. Texts that are null or have no letter get ``und`` with score 0.
+whole texts. Texts that are null or have no letter get ``und`` with score 0. With no
+language to learn from, all get ``und``.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def fit_languages(labelled: DataFrame, most: int = 800, grams: Grams = Grams(3,
     rows, found = training_rows(bounded_sample(known, most, by="label"), grams)
     languages = sorted(set(found))
     if not languages:
-        raise ValueError("no row has a language to learn from")
+        return LanguageModel(grams, ["und"], np.ones((1, 1)), np.zeros((grams.columns + 1, 1), np.float32), np.ones(1))
     codes = codewords(len(languages))
     bits = codes[[languages.index(x) for x in found]]
     apart = np.arange(len(found)) % 5 == 0

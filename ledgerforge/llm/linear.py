@@ -18,7 +18,10 @@ from ledgerforge.llm.text import SpanHash, Texts, byte_grams, slices, texts_of,
 
 
 class Grams(NamedTuple):
-    """Which n-grams count, each hashed into ``2 ** bits`` columns."""
+    """Which n-grams count, each kind hashed into ``2 ** bits`` columns.
+
+    All runs of one word three times over share a column, the last of the single words.
+    """
 
     characters: int = 3
     words: int = 0
@@ -40,6 +43,9 @@ class Grams(NamedTuple):
             found, first = word_windows(codes, words, size)
             columns.append((found >> np.uint64(64 - self.bits)).astype(np.int64) + (size << self.bits))
             docs.append(owner[first])
+        again = np.flatnonzero((codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (owner[2:] == owner[:-2]))
+        columns.append(np.full(len(again), (2 << self.bits) - 1))
+        docs.append(owner[again])
         return np.concatenate(columns), np.concatenate(docs)
 
 
@@ -96,6 +102,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
+def usual(labels: np.ndarray) -> float:
+    """The log odds of label 1 among ``labels``, one half where there are none."""
+    return float(np.log((labels.sum() + 1) / ((len(labels) - labels.sum()) + 1)))
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)

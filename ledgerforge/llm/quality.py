@@ -7,7 +7,7 @@ descent, and its margins are turned into probabilities on training rows kept
 apart for that.
 
 The model is fitted on at most about ``most`` labelled rows and scores every
-whole text. Texts without an n-gram, null ones included, get the score of the
+whole text. If the labels lack a class, every text gets the share of class 1. Texts without an n-gram, null ones included, get the score of the
 intercept alone. Repeated rows are scored each.
 """
 
@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgerforge.llm.linear import Grams, Rows, fit_calibration, sigmoid, training_rows
+from ledgerforge.llm.linear import Grams, Rows, fit_calibration, sigmoid, training_rows, usual
 from ledgerforge.llm.tables import labelled_texts, map_arrow
 from ledgerforge.llm.text import Texts, slices, texts_of
 
@@ -68,7 +68,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
     rows, found = training_rows(labelled_texts(documents, labels, label, most), grams)
     positive = np.array(found) == "1"
     if positive.all() or not positive.any():
-        raise ValueError("labels of both classes are needed")
+        return QualityModel(grams, np.zeros(grams.columns, np.float32), 0.0, 0.0, usual(positive))
     apart = np.arange(len(positive)) % 4 == 0
     learn, check = rows.take(np.flatnonzero(~apart)), rows.take(np.flatnonzero(apart))
     ratios = log_count_ratios(learn, positive[~apart], grams.columns)

@@ -5,7 +5,8 @@ of the words lie in runs of five that occur twice or more. What passes is
 judged by a logistic regression on hashed word and character n-grams, trained
 on labelled quality rows and calibrated to probabilities.
 
-The classifier learns from at most about ``most`` labelled rows; every count
+The classifier learns from at most about ``most`` labelled rows (if they lack
+a class, every text gets the share of good ones); every count
 and score covers whole texts. Null texts count as empty, which the base rules
 reject. Repeated rows are judged each.
 """
@@ -15,9 +16,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerforge.llm.linear import Grams, fit_calibration, fit_logistic, scores, share_scores, sigmoid, training_rows
+from ledgerforge.llm.linear import Grams, fit_calibration, fit_logistic, scores, share_scores, sigmoid, training_rows, usual
 from ledgerforge.llm.tables import labelled_texts, map_arrow
 from ledgerforge.llm.text import BLANK, LOWER, SpanHash, Texts, mix, slices, texts_of, word_windows, words_of
 
@@ -35,8 +37,8 @@ def fit_rules(documents: DataFrame, labels: DataFrame, label: str = "quality", m
     """Learns from the documents that ``labels`` (doc_id and a 0/1 column) marks."""
     rows, found = training_rows(labelled_texts(documents, labels, label, most), grams)
     good = (np.array(found) == "1").astype(float)
-    if good.min(initial=1) == good.max(initial=0):
-        raise ValueError("labels of both classes are needed")
+    if good.all() or not good.any():
+        return RuleModel(grams, np.zeros((grams.columns + 1, 1), np.float32), 0.0, usual(good))
     apart = np.arange(len(good)) % 4 == 0
     weights = fit_logistic(rows.take(np.flatnonzero(~apart)), good[~apart, None], grams.columns)
     slope, shift = fit_calibration(scores(rows.take(np.flatnonzero(apart)), weights)[:, 0], good[apart])
@@ -80,19 +82,33 @@ def text_counts(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def judge(documents: DataFrame, model: RuleModel, least: float = 0.5) -> DataFrame:
+def verdicts(texts: Texts, model: RuleModel, least: float) -> dict[str, np.ndarray]:
+    """The counts of each text, whether the base rules fail it, its score, and whether it is kept."""
+    counts = text_counts(texts)
+    failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
+    score = sigmoid(model.slope * share_scores(Texts(LOWER[texts.data], texts.at), model.grams, model.weights)[:, 0] + model.shift)
+    return {**counts, "base_failed": failed, "score": score, "kept": ~failed & (score >= least)}
+
+
+def judge(documents: DataFrame, model: RuleModel, least: float = 0.3) -> DataFrame:
     """Counts and verdict of every row; ``least`` is the probability of good quality that a kept document needs."""
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def run(batches):
         for batch in slices(batches):
-            texts = texts_of(batch.column("text"))
-            counts = text_counts(texts)
-            failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
-            score = sigmoid(model.slope * share_scores(Texts(LOWER[texts.data], texts.at), model.grams, model.weights)[:, 0] + model.shift)
-            yield {"doc_id": batch.column("doc_id"), **counts, "base_failed": failed, "score": score, "kept": ~failed & (score >= least)}
+            yield {"doc_id": batch.column("doc_id"), **verdicts(texts_of(batch.column("text")), model, least)}
 
     return map_arrow(
         documents.select("doc_id", "text"), run,
-        "doc_id long, " + ", ".join(f"{x} long" for x in names) + ", base_failed boolean, score double, kept boolean",
+        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+        "base_failed boolean, score double, kept boolean",
     )
+
+
+def accepted(documents: DataFrame, model: RuleModel, least: float = 0.3) -> DataFrame:
+    """The rows that ``judge`` keeps, with all their columns."""
+
+    def run(batches):
+        for batch in slices(batches):
+            yield batch.filter(pa.array(verdicts(texts_of(batch.column("text")), model, least)["kept"]))
+
+    return documents.mapInArrow(run, documents.schema)
