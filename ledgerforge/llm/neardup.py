@@ -109,6 +109,7 @@ def verified_links(documents: DataFrame, hubs: DataFrame, size: int, percent: in
 
     sets = map_arrow(documents.select("doc_id", "text").join(needed, "doc_id", "left_semi"), full_sets, "node long, codes binary")
     chunks = hubs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("chunks"))
+    chunks, _ = broadcast_counted(chunks)
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     tiled = (
         hubs.join(chunks, "hub").withColumn("chunk", chunk)

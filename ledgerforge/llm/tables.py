@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,11 @@ from pyspark.sql.types import StructType
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` under a data root."""
+    """The table ``name`` under a data root.
+
+    Also lets Python workers on this machine import the package from where it was imported here.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
