@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerforge.schemas import AMOUNT
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-LOOSE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+LOOSE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -73,7 +73,7 @@ def decimal_text(c: Column | str) -> Column:
 def amount_is_bad(c: Column | str) -> Column:
     """True for non-empty amount text that cannot be read as a cents amount."""
     c = _c(c)
-    return c.isNotNull() & (F.trim(c) != "") & decimal_text(c).isNull()
+    return c.isNotNull() & (c != "") & decimal_text(c).isNull()
 
 
 def integer_text(c: Column | str) -> Column:

@@ -33,10 +33,10 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
 def approx_amount_quantiles(trx: DataFrame, quantiles: list[float] = QUANTILES, accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of readable trx_amt values, one value per distinct trx_id."""
+    """Quantiles of readable trx_amt values as stored, one value per distinct trx_id."""
     amounts = (
         dedup_by_key(trx.select("trx_id", "trx_amt"), "trx_id")
-        .select(decimal_text("trx_amt").cast("double").alias("amount"))
+        .select(F.when(decimal_text("trx_amt").isNotNull(), F.trim("trx_amt").try_cast("double")).alias("amount"))
         .where(F.col("amount").isNotNull())
     )
     est = amounts.agg(F.percentile_approx("amount", quantiles, accuracy).alias("qs"))

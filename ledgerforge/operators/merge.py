@@ -127,7 +127,7 @@ def merge_batch(
     version = taken[-1] + 1 if taken else 1
     target = _vdir(table, version)
     (
-        rewritten.withColumn(DIR, F.col(PART)).repartition(DIR)
+        rewritten.withColumn(DIR, F.col(PART)).hint("rebalance", DIR)  # a large day is split
         .write.mode("errorifexists").partitionBy(DIR).parquet(f"{target}/data")
     )
     written = {unquote(n[len(DIR) + 1:]) for n in list_dirs(spark, f"{target}/data") if n.startswith(DIR + "=")}

@@ -111,20 +111,20 @@ def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def _id(prefix: str) -> str:
-    return f"^{prefix}{UUID}$"
+    return f"^{prefix}{UUID}\\z"
 
 
-CUSTOMER_ID = f"^cust_(company|persion)__{UUID}$"
+CUSTOMER_ID = f"^cust_(company|persion)__{UUID}\\z"
 
 
 def _code(prefix: str) -> str:
-    return f"^{prefix}[a-z]$"
+    return f"^{prefix}[a-z]\\z"
 
 
-FLAG = "^[01]$"
-CURRENCY = "^curr_[012]$"
-COUNTRY = "^country_(0|[1-9][0-9]?|1[0-9][0-9])$"
-AGE = "^([2-8][0-9]|90)$"
+FLAG = r"^[01]\z"
+CURRENCY = r"^curr_[012]\z"
+COUNTRY = r"^country_(0|[1-9][0-9]?|1[0-9][0-9])\z"
+AGE = r"^([2-8][0-9]|90)\z"
 
 # Documented domain of every banking column: a pattern, or "amount", "date" for parsed checks.
 DOMAINS: dict[str, dict[str, str]] = {

@@ -64,24 +64,14 @@ def dense_ordinal(keys: DataFrame, key: str, ordinal: str = "ordinal", partition
     )
 
 
-TOP_N_LIMIT = 1_000_000
-
-
 def key_pool(df: DataFrame, key: str, n: int, slot: str = "slot") -> DataFrame:
     """The first min(n, keys) distinct non-null keys in ascending byte order, numbered by slot.
 
-    Up to ``TOP_N_LIMIT`` keys come from a top-n (each task keeps its n
-    smallest, one task merges them). Larger pools number all keys in
-    parallel and keep ordinals below n, so no task ever holds the pool.
+    All keys are numbered in parallel and those below n kept, so no task ever holds the pool.
     """
     if n < 1:
         raise ValueError("a pool needs n >= 1")
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    if n > TOP_N_LIMIT:
-        return dense_ordinal(keys, key, slot).where(F.col(slot) < n)
-    first = keys.orderBy(key).limit(n)
-    parts = max(1, min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), n))
-    return dense_ordinal(first, key, slot, partitions=parts)
+    return dense_ordinal(df, key, slot).where(F.col(slot) < n)
 
 
 def mix_pools(corporate: DataFrame, retail: DataFrame, size: int, corporate_share: float = 0.3) -> DataFrame:

@@ -40,7 +40,7 @@ def structuring_alerts(trx: DataFrame, threshold: int = THRESHOLD, margin: float
     t = dedup_by_key(trx.select("trx_id", "cust_id", "flag_cash", "trx_amt", "trx_date"), "trx_id")
     amt = decimal_text("trx_amt")
     near = t.where(
-        (F.col("flag_cash") == "1") & F.col("cust_id").isNotNull() & (amt >= F.lit(lo)) & (amt < F.lit(threshold))
+        (F.col("flag_cash") == "1") & F.col("cust_id").isNotNull() & iso_date("trx_date").isNotNull() & (amt >= F.lit(lo)) & (amt < F.lit(threshold))
     )
     return (
         near.groupBy("cust_id", iso_date("trx_date").alias("trx_date"))
@@ -88,7 +88,8 @@ PASS_GAP = 0.1
 
 def pass_through_accounts(trx: DataFrame, minimum: int = PASS_MIN, gap: float = PASS_GAP) -> DataFrame:
     """Account-days with money in and out of similar size: in and out both >= minimum, within ``gap``."""
-    t = dedup_by_key(trx.select("trx_id", "account_id", "target_account_id", "trx_amt", "trx_date"), "trx_id")
+    moved = trx.where(~F.col("account_id").eqNullSafe(F.col("target_account_id")))  # a transfer to itself moves nothing
+    t = dedup_by_key(moved.select("trx_id", "account_id", "target_account_id", "trx_amt", "trx_date"), "trx_id")
     amt = decimal_text("trx_amt")
     day = iso_date("trx_date")
     sides = t.select(
@@ -131,7 +132,7 @@ STRUCTURING_ALERTS_SQL = f"""
 WITH t AS (SELECT DISTINCT trx_id, cust_id, flag_cash, trx_amt, trx_date FROM trx),
 n AS (
     SELECT cust_id, {q.iso_date('trx_date')} AS trx_date, {q.amount('trx_amt')} AS amt FROM t
-    WHERE flag_cash = '1' AND cust_id IS NOT NULL
+    WHERE flag_cash = '1' AND cust_id IS NOT NULL AND {q.iso_date('trx_date')} IS NOT NULL
       AND {q.amount('trx_amt')} >= {THRESHOLD * (1 - MARGIN)} AND {q.amount('trx_amt')} < {THRESHOLD}
 )
 SELECT cust_id, trx_date, count(*)::BIGINT AS deposits, sum(amt)::DECIMAL(28,2) AS total_amt,
@@ -160,7 +161,8 @@ FROM parties p LEFT JOIN g ON p.cust_id = g.cust_id
 """
 
 PASS_THROUGH_ACCOUNTS_SQL = f"""
-WITH t AS (SELECT DISTINCT trx_id, account_id, target_account_id, trx_amt, trx_date FROM trx),
+WITH t AS (SELECT DISTINCT trx_id, account_id, target_account_id, trx_amt, trx_date FROM trx
+           WHERE account_id IS DISTINCT FROM target_account_id),
 s AS (
     SELECT account_id AS account, false AS incoming, {q.iso_date('trx_date')} AS d, {q.amount('trx_amt')} AS amt FROM t
     UNION ALL

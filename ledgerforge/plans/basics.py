@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerforge.plans.investigation import INVOLVED_PARTIES_SQL
 from ledgerforge.schemas import TRX_COLUMNS
 from ledgerforge.sources.dataset import read_dataset, read_table, register_views
 
@@ -48,15 +49,12 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 PARTIES_TEXT = """
-WITH tbl_all_id AS (
-    SELECT trx.cust_id, trx.target_cust_id
-    FROM str JOIN trx ON str.trx_id = trx.trx_id
-), tbl_all_id_dis AS (
-    SELECT DISTINCT cust_id AS c_id FROM tbl_all_id
-    UNION
-    SELECT DISTINCT target_cust_id AS c_id FROM tbl_all_id
+WITH reported AS (
+    SELECT cust_id, target_cust_id FROM trx WHERE trx_id IN (SELECT trx_id FROM str)
+), sides AS (
+    SELECT explode(array(cust_id, target_cust_id)) AS c_id FROM reported
 )
-SELECT c_id FROM tbl_all_id_dis
+SELECT c_id FROM sides GROUP BY c_id
 """
 
 
@@ -103,7 +101,7 @@ def run_union_all(spark, root):
 # Reference SQL (DuckDB dialect).
 
 RANGE_SOURCE_SQL = "SELECT unnest(generate_series(0, (SELECT count(*) FROM trx) - 1))::BIGINT AS ordinal"
-SQL_OVER_VIEWS_SQL = PARTIES_TEXT
+SQL_OVER_VIEWS_SQL = INVOLVED_PARTIES_SQL
 PROJECT_COLUMNS_SQL = "SELECT " + ", ".join(src for src, _ in KEY_FIRST) + " FROM trx"
 DISTINCT_KEYS_SQL = "SELECT DISTINCT ins_id FROM str"
 ROW_COUNT_SQL = " UNION ALL ".join(

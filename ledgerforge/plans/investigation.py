@@ -45,13 +45,13 @@ def reported_ids(cases: DataFrame) -> DataFrame:
 
 
 def party_keys(trx: DataFrame, cases: DataFrame, case_lines: int) -> DataFrame:
-    """Non-null party ids as ``c_id``, repeats kept: at most two per case line."""
+    """Distinct non-null party ids as ``c_id``: at most two per case line, however often a transaction is stored."""
     reported = trx.select("trx_id", "cust_id", "target_cust_id").join(
         broadcast_bounded(reported_ids(cases), case_lines), "trx_id", "left_semi"
     )
     return reported.select(F.explode(F.array("cust_id", "target_cust_id")).alias("c_id")).where(
         F.col("c_id").isNotNull()
-    )
+    ).distinct()
 
 
 def reported_transactions(trx: DataFrame, cases: DataFrame, case_lines: int | None = None) -> DataFrame:
@@ -94,28 +94,13 @@ def related_transactions_sql(spark: SparkSession, trx: DataFrame, cases: DataFra
     return spark.sql(text.format(hint=hint))
 
 
-def _dimension_slice(dim: DataFrame, parties: DataFrame, party_bound: int, unique_key: bool = False) -> DataFrame:
-    """Rows of a customer table whose cust_id is a party: the only ones related rows can match.
-
-    When cust_id is the table's key the slice has at most one row per party,
-    a proven bound; otherwise the slice is counted before it is broadcast.
-    """
+def party_attributes(parties: DataFrame, party_bound: int, retail: DataFrame, corporate: DataFrame) -> DataFrame:
+    """Each non-null party as cust_id with its retail and corporate attributes, once per retail registration."""
     keys = parties.select(F.col("c_id").alias("cust_id")).where(F.col("cust_id").isNotNull())
-    sliced = dim.join(broadcast_bounded(keys, party_bound), "cust_id", "left_semi")
-    if unique_key:
-        return broadcast_bounded(sliced, party_bound)
-    side, _ = broadcast_counted(sliced)
-    return side
-
-
-def enrich(rows: DataFrame, retail: DataFrame, corporate: DataFrame, account: DataFrame) -> DataFrame:
-    """Left matches to retail and corporate on cust_id and to account on account_id, in that order."""
-    out = (
-        rows.join(retail, "cust_id", "left")
-        .join(corporate, "cust_id", "left")
-        .join(account, "account_id", "left")
-    )
-    return out.select(*ENRICHED_COLUMNS)
+    few = broadcast_bounded(keys, party_bound)
+    individuals, _ = broadcast_counted(retail.join(few, "cust_id", "left_semi"))
+    companies = broadcast_bounded(corporate.join(few, "cust_id", "left_semi"), party_bound)
+    return keys.join(individuals, "cust_id", "left").join(companies, "cust_id", "left")
 
 
 def used_slice(dim: DataFrame, key: str, rows: DataFrame, unique_key: bool) -> DataFrame:
@@ -143,22 +128,18 @@ def enriched_transactions(
 ) -> DataFrame:
     """Related transactions with customer and own-account attributes (32 string columns).
 
-    The parties are checkpointed once and reused: to select the related rows
-    and to cut retail and corporate down to the customers that can match.
-    The account table is cut down to the accounts the related rows use. Each
-    cut side is broadcast behind its bound (one row per key for the keyed
-    corporate and account tables, a count for retail, whose ids may repeat),
-    so the related rows stream through three broadcast joins and are never
-    shuffled.
+    The parties are checkpointed once and get their customer attributes
+    before they meet the transactions, so trx joins on cust_id a single time:
+    by a broadcast where the parties' count allows, else by a shuffle join in
+    which adaptive execution splits a hot customer's rows. The account table is
+    cut down to the accounts the related rows use.
     """
     n = cases.count()
     parties = materialize(involved_parties(trx, cases, n))
     p = parties.count()
-    rel = party_transactions(trx, parties, p)
-    r = _dimension_slice(retail, parties, p)
-    c = _dimension_slice(corporate, parties, p, unique_key=True)
-    a = used_slice(account, "account_id", rel, unique_key=True)
-    return enrich(rel, r, c, a)
+    customers, _ = broadcast_counted(party_attributes(parties, p, retail, corporate))
+    accounts = used_slice(account, "account_id", party_transactions(trx, parties, p), unique_key=True)
+    return trx.join(customers, "cust_id").join(accounts, "account_id", "left").select(*ENRICHED_COLUMNS)
 
 
 def _enrich_one(trx: DataFrame, dim: DataFrame, key: str, attrs: list[str], unique_key: bool) -> DataFrame:

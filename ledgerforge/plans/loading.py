@@ -40,7 +40,7 @@ def run_load_typed_retail(spark, root):
 
 
 def _bad_amount(c: str) -> str:
-    return f"({c} IS NOT NULL AND trim({c}) <> '' AND {q.amount(c)} IS NULL)"
+    return f"({c} IS NOT NULL AND {c} <> '' AND {q.amount(c)} IS NULL)"
 
 
 LOAD_TYPED_TRANSACTIONS_SQL = f"""

@@ -74,6 +74,9 @@ DUPLICATE_KEYS_SQL = " UNION ALL ".join(
 )
 
 
+END = r"\z"
+
+
 def _duck_rule(c: str, rule: str) -> str:
     if rule == "date":
         return f"({q.iso_date(c)} IS NOT NULL)"
@@ -81,7 +84,7 @@ def _duck_rule(c: str, rule: str) -> str:
         v = f"TRY_CAST({c} AS DECIMAL(38,18))"
         pattern = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
         return f"(regexp_full_match({c}, '{pattern}') AND {v} IS NOT NULL AND {v} >= 0 AND {v} < 100000000)"
-    return f"regexp_full_match({c}, '{rule[1:-1]}')"
+    return f"regexp_full_match({c}, '{rule[1:].removesuffix(END)}')"
 
 
 DOMAIN_VIOLATIONS_SQL = " UNION ALL ".join(

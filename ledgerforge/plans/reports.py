@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import decimal_text, integer_text, iso_date
-from ledgerforge.operators.joins import broadcast_bounded
+from ledgerforge.operators.joins import broadcast_bounded, materialize
 from ledgerforge.operators.quality import dedup_by_key
 from ledgerforge.plans import sqltext as q
 from ledgerforge.plans.investigation import (
@@ -116,13 +116,11 @@ def party_exposure(trx: DataFrame, cases: DataFrame) -> DataFrame:
 
 def top_customers(trx: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with most distinct transactions as cust_id; ties by smallest id."""
-    once = dedup_by_key(trx.select("trx_id", "cust_id"), "trx_id")
-    per = (
-        once.where(F.col("cust_id").isNotNull())
-        .groupBy("cust_id").agg(F.count(F.lit(1)).cast("long").alias("trx_count"))
-    )
-    # one row per distinct trx_id already, so the total is a plain count, not a distinct count
-    total = once.where(F.col("trx_id").isNotNull()).agg(F.count(F.lit(1))).scalar()
+    # stored copies are equal, so distinct pairs hold each transaction once; null customers only add to the total
+    once = trx.where(F.col("trx_id").isNotNull()).select("trx_id", "cust_id").distinct()
+    counts = materialize(once.groupBy("cust_id").agg(F.count(F.lit(1)).cast("long").alias("trx_count")))
+    total = counts.agg(F.sum("trx_count")).scalar()
+    per = counts.where(F.col("cust_id").isNotNull())
     order = [F.col("trx_count").desc(), F.col("cust_id").asc()]
     top = per.orderBy(*order).limit(k)
     return top.select(

@@ -16,9 +16,10 @@ from ledgerforge.sources.dataset import read_table
 
 # Phone brands the usage log draws from, in this order.
 PHONE_BRANDS = ["Huawei", "MI", "Apple", "Samsung", "Meizu", "Lenovo", "Oppo", "Nokia"]
-# Ages are drawn from 0..AGE_SPAN-1; those under YOUNG become AGE_SPAN + YOUNG (85).
+# Ages are drawn from 0 to 69; those under 15 are recorded as 85.
 AGE_SPAN = 70
 YOUNG = 15
+RECODED_AGE = 85
 
 
 def usage_log(spark: SparkSession, n: int, seed: int = 131, partitions: int | None = None) -> DataFrame:
@@ -37,13 +38,14 @@ def usage_log(spark: SparkSession, n: int, seed: int = 131, partitions: int | No
             int_value(seed, "platform.login_day", k, 0, 30).cast("string"),
         ).alias("login_time"),
     )
-    return replace_below(lines, "userage", YOUNG, AGE_SPAN + YOUNG)
+    return replace_below(lines, "userage", YOUNG, RECODED_AGE)
 
 
 def generate_usage_log(spark: SparkSession, n: int, seed: int, folder: str) -> DataFrame:
-    """Appends n generated lines to ``folder`` as headerless CSV; returns the lines as written."""
-    append_csv(usage_log(spark, n, seed), folder)
-    return read_usage_csv(spark, folder)
+    """Appends n generated lines to ``folder`` as headerless CSV; returns these n lines."""
+    lines = usage_log(spark, n, seed)
+    append_csv(lines, folder)
+    return lines
 
 
 def load_usage_log(log: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CONF = "spark.checkpoint.dir"
@@ -29,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="ledgerforge-")
         try:
             spark.conf.set(CONF, root)
-        except Exception:
+        except AnalysisException:
             # core settings can be read-only at runtime; the context's checkpoint folder,
             # set below, then carries the choice for later calls
             pass

@@ -2,7 +2,11 @@
 
 Appending writes new part files next to what a folder already holds, so a
 second run adds its lines without touching the first run's files. Reading
-applies the declared six-column schema instead of inferring one.
+applies the declared six-column schema instead of inferring one, and fails on
+lines that do not have it.
+
+Values come back as they were: white space, quotes and line breaks stay, and
+a missing value is written as ``\\N`` to differ from an empty one.
 """
 
 from __future__ import annotations
@@ -11,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerforge.schemas import USAGE_COLUMNS, USAGE_SCHEMA
 
+FORMAT = {
+    "header": "false", "nullValue": r"\N", "emptyValue": "", "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def append_csv(df: DataFrame, folder: str) -> None:
-    """Appends every row as one comma-separated line, no header, columns in table order."""
-    df.select(*USAGE_COLUMNS).write.mode("append").option("header", "false").csv(folder)
+    """Appends every row as comma-separated text, no header, columns in table order."""
+    df.select(*USAGE_COLUMNS).write.mode("append").options(**FORMAT).option("quoteAll", "true").csv(folder)
 
 
 def read_usage_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Reads headerless usage-log text with the declared schema."""
-    return spark.read.schema(USAGE_SCHEMA).option("header", "false").option("mode", "PERMISSIVE").csv(folder)
+    return spark.read.schema(USAGE_SCHEMA).options(**FORMAT).option("multiLine", "true").option("mode", "FAILFAST").csv(folder)

@@ -8,11 +8,13 @@ refuses to touch a root where any table path already exists.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.schemas import BANKING_TABLES
-from ledgerforge.sources.paths import exists
+from ledgerforge.sources.paths import exists, move
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -48,7 +50,12 @@ def register_views(tables: dict[str, DataFrame]) -> None:
 
 
 def write_dataset(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Writes each table as Parquet under ``root/<name>``; fails before writing if any path exists."""
+    """Writes each table as Parquet under ``root/<name>``; fails before writing if any path exists.
+
+    Tables are written to a staging folder of this run and moved into place
+    when all are complete. A run that is stopped leaves no table behind, and the
+    next one writes all of them.
+    """
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession
@@ -57,8 +64,11 @@ def write_dataset(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     taken = [p for p in targets.values() if exists(spark, p)]
     if taken:
         raise FileExistsError(f"refusing to overwrite existing table paths: {taken}")
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(targets[name])
+        df.write.mode("errorifexists").parquet(f"{staging}/{name}")
+    for name, target in targets.items():
+        move(spark, f"{staging}/{name}", target)
     return targets
 
 

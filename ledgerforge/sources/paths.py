@@ -32,3 +32,10 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 def has_file(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Renames ``path`` to ``target``, which must not exist."""
+    p, fs = _fs(spark, path)
+    if exists(spark, target) or not fs.rename(p, _fs(spark, target)[0]):
+        raise FileExistsError(f"cannot move {path} to {target}")

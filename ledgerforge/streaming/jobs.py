@@ -131,6 +131,10 @@ def case_alerts_result(spark: SparkSession, out: str) -> DataFrame:
 # Related transactions ---------------------------------------------------------------------
 
 
+#: State partitions that one customer's transactions are spread over; each party waits once in all of them.
+SALTS = 16
+
+
 def related_stream(trx: DataFrame, trx_again: DataFrame, cases: DataFrame) -> DataFrame:
     """Transactions of parties, emitted once per stored copy as transactions and reports arrive.
 
@@ -147,7 +151,10 @@ def related_stream(trx: DataFrame, trx_again: DataFrame, cases: DataFrame) -> Da
         .where(F.col("party").isNotNull())
         .dropDuplicates(["party"])
     )
-    return trx_again.join(parties, trx_again["cust_id"] == parties["party"], "inner").select(*TRX_COLUMNS)
+    salted = trx_again.withColumn("salt", F.pmod(F.hash("trx_id"), F.lit(SALTS)))
+    spread = parties.withColumn("party_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    met = (F.col("cust_id") == F.col("party")) & (F.col("salt") == F.col("party_salt"))
+    return salted.join(spread, met, "inner").select(*TRX_COLUMNS)
 
 
 def start_related(trx: DataFrame, trx_again: DataFrame, cases: DataFrame, out: str, checkpoint: str,

@@ -25,6 +25,7 @@ def test_structuring_on_made_up_rows(spark):
         ("t4", "c1", "0", "8000", "2016-05-01"), ("t5", "c1", "1", "10000", "2016-05-01"),
         ("t6", "c2", "1", "6000", "2016-05-01"), ("t7", None, "1", "6000", "2016-05-01"),
         ("t8", "c1", "1", "4999.99", "2016-05-01"),
+        ("t9", "c3", "1", "6000", "no day"), ("t10", "c3", "1", "6000", None),
     ]
     trx = spark.createDataFrame(rows, "trx_id string, cust_id string, flag_cash string, trx_amt string, trx_date string")
     got = [tuple(r) for r in al.structuring_alerts(trx).collect()]
@@ -37,6 +38,7 @@ def test_pass_through_on_made_up_rows(spark):
         ("t1", "x", "a", "20000", "2016-05-01"), ("t2", "a", "y", "19000", "2016-05-01"),
         ("t2", "a", "y", "19000", "2016-05-01"), ("t3", "z", "b", "50000", "2016-05-01"),
         ("t4", "a", "y", "30000", "2016-05-02"), ("t5", "q", "a", "10000", "2016-05-02"),
+        ("t6", "s", "s", "40000", "2016-05-01"), ("t7", None, "s", "10", "2016-05-01"),
     ]
     trx = spark.createDataFrame(rows, "trx_id string, account_id string, target_account_id string, "
                                 "trx_amt string, trx_date string")

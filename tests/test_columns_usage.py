@@ -1,5 +1,7 @@
 import pytest
 
+from ledgerforge.schemas import USAGE_SCHEMA
+from ledgerforge.sources.csvlog import append_csv, read_usage_csv
 from ledgerforge.plans import columns as cl
 from ledgerforge.plans import usage as us
 from tests.support import assert_same, data_dir
@@ -50,3 +52,12 @@ def test_instants_ignore_the_session_time_zone(spark):
     assert results[0] == results[1] == results[2]
     split_rows = dict((r[0], r[1:]) for r in results[0][0])
     assert split_rows["t1"][1] == "02:30:00" and split_rows["t3"] == (None, None)
+
+
+def test_usage_text_keeps_every_value(spark, tmp_path):
+    # made-up values that plain comma-separated text would change
+    names = [" Role1 ", "", None, 'a"b,c', "two\nlines", "two\r\nlines", "\\", "\\n", "#x", "'"]
+    log = spark.createDataFrame([(k, name, 20, name, 1, "2016-1-1") for k, name in enumerate(names)], USAGE_SCHEMA)
+    append_csv(log, str(tmp_path / "log"))
+    got = read_usage_csv(spark, str(tmp_path / "log")).orderBy("id").collect()
+    assert [r.username for r in got] == names == [r.phone_type for r in got]

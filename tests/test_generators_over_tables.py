@@ -16,8 +16,10 @@ def within_5se(count, n, p):
 def test_usage_log_appends_and_repeats(spark, tmp_path):
     folder = str(tmp_path / "log")
     first = us.generate_usage_log(spark, 5000, 131, folder).count()
-    both = us.generate_usage_log(spark, 5000, 131, folder)
-    assert first == 5000 and both.count() == 10000
+    second = us.generate_usage_log(spark, 5000, 131, folder)
+    assert first == second.count() == 5000
+    both = us.load_usage_log_text(spark, folder)
+    assert both.where("login_date is not null").count() > 9000
     ids = Counter(r.id for r in both.select("id").collect())
     assert set(ids) == set(range(1, 5001)) and set(ids.values()) == {2}
     rows = us.usage_log(spark, 20000, 131).collect()

@@ -79,8 +79,7 @@ def test_approx_distinct_within_tolerance(spark, folder):
 def test_quantile_ranks(spark, folder):
     trx = read_table(spark, data_dir(folder), "trx")
     vals = sorted(
-        float(r.a) for r in trx.select("trx_id", "trx_amt").distinct().select(decimal_text("trx_amt").alias("a")).collect()
-        if r.a is not None
+        float(r.trx_amt) for r in trx.select("trx_id", "trx_amt").distinct().where(decimal_text("trx_amt").isNotNull()).collect()
     )
     n = len(vals)
     got = approx.approx_amount_quantiles(trx).orderBy("quantile").collect()

@@ -66,9 +66,8 @@ def test_empty_pool_is_an_error(spark):
         rows.with_foreign_key(df, "owner", "k", 1, "s", pool, "cust_id")
 
 
-def test_large_pools_are_numbered_in_parallel(spark, monkeypatch):
+def test_pools_are_numbered_in_parallel(spark):
     df = spark.range(500).select(F.format_string("k%04d", "id").alias("key"))
-    small = [tuple(r) for r in rows.key_pool(df, "key", 120).orderBy("slot").collect()]
-    monkeypatch.setattr(rows, "TOP_N_LIMIT", 10)
-    large = [tuple(r) for r in rows.key_pool(df, "key", 120).orderBy("slot").collect()]
-    assert small == large == [(i, f"k{i:04d}") for i in range(120)]
+    pool = rows.key_pool(df, "key", 120)
+    assert [tuple(r) for r in pool.orderBy("slot").collect()] == [(i, f"k{i:04d}") for i in range(120)]
+    assert "TakeOrdered" not in pool._jdf.queryExecution().toString()

@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.errors import AnalysisException
+
 from ledgerforge.session import checkpoint_root, fresh_folder
 
 
@@ -12,7 +14,7 @@ class _Conf:
 
     def set(self, key, value):
         if not self.settable:
-            raise RuntimeError("read-only setting")
+            raise AnalysisException("read-only setting")  # as Spark does for core settings
         self.value = value
 
 
