@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerforge.session import fresh_folder
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under a data root.
@@ -21,6 +23,13 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read again: computed once, and smaller than a checkpoint."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def remainder(doc_id: str, parts: int) -> F.Column:
     """The fold of a document: the checksum of its id as text, modulo ``parts``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
