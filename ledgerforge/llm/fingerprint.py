@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.tables import map_arrow
-from ledgerforge.llm.text import BASE, BYTE_CODES, _powers, mix, slices, texts_of
+from ledgerforge.llm.text import BASE, BYTE_CODES, mix, powers, slices, texts_of
 
 CLASSES = 128
 LOWEST_BIT = np.array([(x & -x).bit_length() - 1 if x else 0 for x in range(256)], np.uint8)
@@ -64,7 +64,7 @@ def _phrases(symbols: np.ndarray, codes: np.ndarray | None, at: np.ndarray) -> t
     left[first] = -1
     right[np.flatnonzero(first[1:])] = -1
     cuts = np.flatnonzero(first | ((label > left) & (label > right)))
-    up, down = _powers(1 << max(12, len(symbols).bit_length()))
+    up, down = powers(len(symbols))
     content = mix((codes[symbols] if codes is not None else symbols) + lengths * BASE)
     sums = np.append(np.uint64(0), np.cumsum(content * up[:len(symbols)]))
     return mix((sums[np.append(cuts[1:], len(symbols))] - sums[cuts]) * down[cuts]), np.searchsorted(cuts, at)

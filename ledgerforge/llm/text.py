@@ -71,7 +71,7 @@ def texts_of(column: pa.Array, fold: bool = False) -> Texts:
     return Texts(LOWER[body] if fold else body, at - at[0])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 2 << 20, most_rows: int = 512) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1_000_000, most_rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Cuts Arrow batches so that each has few enough rows and bytes to work on in memory; a longer text comes alone."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
@@ -95,19 +95,24 @@ def words_of(texts: Texts) -> Words:
     return Words(start, np.flatnonzero(solid & ~after) + 1, np.searchsorted(start, at))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse."""
     up, down = np.full(n, BASE, np.uint64), np.full(n, BASE_INVERSE, np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least the first ``n`` powers; what a usual slice needs is kept between calls."""
+    return _powers(1 << 20) if n <= 1 << 20 else _powers.__wrapped__(n)
+
+
 class SpanHash:
     """Hashes any span of a buffer in constant time from running sums of a polynomial over its bytes."""
 
     def __init__(self, data: np.ndarray):
-        room = 1 << max(12, int(len(data)).bit_length())
-        up, self.down = _powers(room)
+        up, self.down = powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_CODES[data] * up[:len(data)], out=self.sums[1:])
 

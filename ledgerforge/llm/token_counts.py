@@ -24,7 +24,7 @@ from ledgerforge.llm.text import SpanHash, mix, slices, texts_of, words_of
 #: Most words whose token counts every executor holds (10 bytes each). Texts have far fewer words as frequent as that.
 HEAD = 4_000_000
 #: Words that a task gathers before it passes them on.
-GATHERED = 200_000
+GATHERED = 150_000
 
 
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
