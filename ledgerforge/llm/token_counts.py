@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.llm.tables import map_arrow, stored
 from ledgerforge.llm.text import SpanHash, mix, slices, texts_of, words_of
+from ledgerforge.llm.vocabulary import worker_tokenizer
 
 #: Most words whose token counts every executor holds (10 bytes each). Texts have far fewer words as frequent as that.
 HEAD = 4_000_000
@@ -80,14 +81,12 @@ def word_pieces(packed: DataFrame, tokenizer: str) -> DataFrame:
     """How many tokens each distinct word has: key (its hash), n (occurrences), pieces."""
 
     def count(batches):
-        from tokenizers import Tokenizer
-
         total = {}
         for batch in batches:
             for words, counts in zip(batch.column("words").to_pylist(), batch.column("counts").to_pylist(), strict=True):
                 for word, n in zip(words.split(), counts, strict=True):
                     total[word] = total.get(word, 0) + n
-        encoder, words = Tokenizer.from_file(tokenizer), list(total)
+        encoder, words = worker_tokenizer(tokenizer), list(total)
         for lo in range(0, len(words), 2000):
             some = words[lo:lo + 2000]
             found = encoder.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)

@@ -26,15 +26,21 @@ def word_tokenizer(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str):
+    """The tokenizer of a file, loaded once per Python worker."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class WordIds(dict):
     """Maps a word (bytes) to its token ids as little-endian 32-bit numbers (bytes)."""
 
     def __init__(self, path: str, most: int = 300_000):
         """``most``: words kept in memory at a time."""
-        from tokenizers import Tokenizer
-
         super().__init__()
-        self.tokenizer, self.most, self.parts = Tokenizer.from_file(path), most, {}
+        self.tokenizer, self.most, self.parts = worker_tokenizer(path), most, {}
         names = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(names.values()) + 1, bool)
         self.closes[[i for name, i in names.items() if name.endswith("</w>")]] = True
