@@ -63,7 +63,7 @@ def _scaled(rows: Rows, ratios: np.ndarray) -> Rows:
     return rows._replace(value=ratios[rows.column] / np.sqrt(np.diff(rows.at))[rows.row])
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", most: int = 6000, grams: Grams = Grams(4, 1, 16)) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", most: int = 3000, grams: Grams = Grams(4, 1, 16)) -> QualityModel:
     """Learns from the documents that ``labels`` (doc_id and a 0/1 column) marks."""
     rows, found = training_rows(labelled_texts(documents, labels, label, most), grams)
     positive = np.array(found) == "1"

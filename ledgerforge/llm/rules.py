@@ -33,7 +33,7 @@ class RuleModel(NamedTuple):
     shift: float
 
 
-def fit_rules(documents: DataFrame, labels: DataFrame, label: str = "quality", most: int = 6000, grams: Grams = Grams(4, 2, 15)) -> RuleModel:
+def fit_rules(documents: DataFrame, labels: DataFrame, label: str = "quality", most: int = 3000, grams: Grams = Grams(4, 2, 15)) -> RuleModel:
     """Learns from the documents that ``labels`` (doc_id and a 0/1 column) marks."""
     rows, found = training_rows(labelled_texts(documents, labels, label, most), grams)
     good = (np.array(found) == "1").astype(float)
