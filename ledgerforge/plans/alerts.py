@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import decimal_text, iso_date
-from ledgerforge.operators.joins import broadcast_bounded
+from ledgerforge.operators.joins import broadcast_bounded, materialize
 from ledgerforge.operators.quality import dedup_by_key
 from ledgerforge.plans import sqltext as q
-from ledgerforge.plans.investigation import PARTIES_SQL, involved_parties
+from ledgerforge.plans.investigation import PARTIES_SQL, party_keys, used_slice
 from ledgerforge.schemas import TOTAL
 from ledgerforge.sources.dataset import read_table
 
@@ -56,13 +56,14 @@ def structuring_alerts(trx: DataFrame, threshold: int = THRESHOLD, margin: float
 def offshore_exposure(trx: DataFrame, cases: DataFrame, account: DataFrame) -> DataFrame:
     """Per involved party: own transactions, those touching an offshore account, and their amounts."""
     n = cases.count()
-    parties = involved_parties(trx, cases, n).where(F.col("c_id").isNotNull()).select(F.col("c_id").alias("cust_id"))
-    own = dedup_by_key(
+    parties = materialize(party_keys(trx, cases, n).select(F.col("c_id").alias("cust_id")))
+    near = materialize(
         trx.select("trx_id", "cust_id", "account_id", "target_offshore", "trx_amt")
-        .join(broadcast_bounded(parties, 2 * n), "cust_id", "left_semi"),
-        "trx_id",
+        .join(broadcast_bounded(parties, 2 * n), "cust_id", "left_semi")
     )
-    flags = account.select("account_id", F.col("offshore").alias("own_offshore")).dropDuplicates(["account_id"])
+    own = dedup_by_key(near, "trx_id")
+    used = used_slice(account.select("account_id", "offshore"), "account_id", near, unique_key=False)
+    flags = used.groupBy("account_id").agg(F.min("offshore").alias("own_offshore"))
     rows = own.join(flags, "account_id", "left")
     off = (F.col("target_offshore") == "1") | (F.col("own_offshore") == "1")
     amt = decimal_text("trx_amt")

@@ -74,7 +74,11 @@ def case_profile(trx: DataFrame, cases: DataFrame) -> DataFrame:
 def party_exposure(trx: DataFrame, cases: DataFrame) -> DataFrame:
     """Per involved party: own and counterpart transactions, own amount, cases it appears in."""
     n = cases.count()
-    parties = involved_parties(trx, cases, n).where(F.col("c_id").isNotNull()).select(F.col("c_id").alias("party"))
+    reported = materialize(
+        trx.select("trx_id", "cust_id", "target_cust_id").join(broadcast_bounded(reported_ids(cases), n), "trx_id", "left_semi").distinct()
+    )
+    both = F.explode(F.array("cust_id", "target_cust_id")).alias("party")
+    parties = materialize(reported.select(both).where(F.col("party").isNotNull()).distinct())
     sides = trx.select(
         "trx_id", "trx_amt",
         F.explode(F.array(
@@ -83,22 +87,20 @@ def party_exposure(trx: DataFrame, cases: DataFrame) -> DataFrame:
         )).alias("side"),
     ).select("trx_id", "trx_amt", "side.own", "side.party")
     # keep the parties' sides first (broadcast, no shuffle), then drop stored copies among those only
-    near = sides.join(broadcast_bounded(parties, 2 * n), "party", "left_semi")
-    touched = dedup_by_key(
-        near.withColumn("side_key", F.concat_ws("|", F.col("trx_id"), F.col("own").cast("string"))), "side_key"
+    near = materialize(
+        sides.join(broadcast_bounded(parties, 2 * n), "party", "left_semi")
+        .withColumn("side_key", F.concat_ws("|", F.col("trx_id"), F.col("own").cast("string")))
     )
+    touched = dedup_by_key(near, "side_key")
     activity = touched.groupBy("party").agg(
         _count_if(F.col("own")).alias("own_trx"),
         _count_if(~F.col("own")).alias("counterpart_trx"),
         F.sum(F.when(F.col("own"), decimal_text("trx_amt"))).alias("own_amt"),
     )
-    reported = trx.select("trx_id", "cust_id", "target_cust_id").join(
-        broadcast_bounded(reported_ids(cases), n), "trx_id", "left_semi"
-    )
     case_parties = (
         cases.where(F.col("ins_id").isNotNull()).select("ins_id", "trx_id").distinct()
         .join(reported, "trx_id", "inner")
-        .select("ins_id", F.explode(F.array("cust_id", "target_cust_id")).alias("party"))
+        .select("ins_id", both)
         .where(F.col("party").isNotNull())
         .groupBy("party").agg(F.count_distinct("ins_id").cast("long").alias("cases"))
     )
@@ -252,7 +254,8 @@ def customer_dimension(retail: DataFrame, corporate: DataFrame) -> DataFrame:
 
 def related_daily_volume(trx: DataFrame, cases: DataFrame) -> DataFrame:
     """Daily count and amount of distinct related transactions per currency."""
-    rel = dedup_by_key(related_transactions(trx, cases).select("trx_id", "trx_date", "trx_curr", "trx_amt"), "trx_id")
+    related = materialize(related_transactions(trx, cases).select("trx_id", "trx_date", "trx_curr", "trx_amt"))
+    rel = dedup_by_key(related, "trx_id")
     amt = decimal_text("trx_amt")
     return (
         rel.groupBy(iso_date("trx_date").alias("trx_date"), F.col("trx_curr"))
