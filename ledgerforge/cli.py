@@ -13,13 +13,13 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ledgerforge.plans import (
-    alerts, banking, basics, columns, flows, investigation, loading, model, network, quality, reports, sampling,
-    storage, usage,
+    alerts, banking, basics, columns, drift, flows, history, investigation, loading, model, network, peers, quality,
+    reports, sampling, storage, usage,
 )
 from ledgerforge.streaming import jobs as streaming
 
-MODULES = [alerts, banking, basics, columns, flows, investigation, loading, model, network, quality, reports,
-           sampling, storage, usage, streaming]
+MODULES = [alerts, banking, basics, columns, drift, flows, history, investigation, loading, model, network, peers,
+           quality, reports, sampling, storage, usage, streaming]
 
 
 def jobs() -> dict:

@@ -1,6 +1,6 @@
-"""Transaction networks: hop-by-hop reach from the parties, and connected components.
+"""Transaction networks: reach from the parties by hops, connected components, and the spread of suspicion.
 
-Both run as a short loop of DataFrame joins on an edge table of distinct
+All run as a short loop of DataFrame joins on an edge table of distinct
 undirected customer pairs. Each round's state is checkpointed to the shared
 checkpoint folder, which keeps the plan small and lets a lost executor
 resume from the last round instead of from the raw tables. Hubs (a customer
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.operators.joins import broadcast_bounded, materialize
+from ledgerforge.operators.quality import dedup_by_key
 from ledgerforge.operators.rows import dense_ordinal
 
 
@@ -83,15 +84,13 @@ def components(trx: DataFrame) -> DataFrame:
             .groupBy(F.col("s").alias("id")).agg(F.min("nl").alias("nl"))
         )
         stepped = labels.join(via_edges, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
         )
         jumped = stepped.join(
             stepped.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
+        ).select("id", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
+        labels = materialize(jumped)
+        if labels.where(F.col("label") != F.col("old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     return (
@@ -100,3 +99,49 @@ def components(trx: DataFrame) -> DataFrame:
         .join(index.select(F.col("id").alias("label"), F.col("node").alias("component_id")), "label")
         .select("cust_id", "component_id", "component_size")
     )
+
+
+def spread_suspicion(trx: DataFrame, cases: DataFrame, restart: float = 0.15, precision: float = 0.01) -> DataFrame:
+    """Every customer's reported transactions and closeness to reported customers (PageRank with restart there).
+
+    Two customers are linked by the transactions between them. In each round
+    a customer passes on what it last received, by the weights of its links,
+    and keeps a sum. Sums only grow, so the loop ends when no customer's last
+    gain matters next to its sum.
+    """
+    t = materialize(dedup_by_key(trx.select("trx_id", "cust_id", "target_cust_id"), "trx_id"))
+    sides = F.explode(F.array_distinct(F.array("cust_id", "target_cust_id"))).alias("cust_id")
+    ids = broadcast_bounded(cases.select("trx_id").distinct(), cases.count())
+    reported = t.join(ids, "trx_id", "left_semi").select(sides).groupBy("cust_id").agg(F.count(F.lit(1)).alias("reported_trx"))
+    customers = materialize(
+        t.select(sides).where("cust_id is not null").distinct().join(reported, "cust_id", "left")
+        .select("cust_id", F.coalesce("reported_trx", F.lit(0)).cast("long").alias("reported_trx"))
+    )
+    total = customers.agg(F.sum("reported_trx")).first()[0]
+    if not total:
+        return customers.withColumn("score", F.lit(0.0))
+
+    weights = t.where("cust_id != target_cust_id").groupBy(
+        F.least("cust_id", "target_cust_id").alias("a"), F.greatest("cust_id", "target_cust_id").alias("b")
+    ).agg(F.count(F.lit(1)).alias("w"))
+    links = materialize(weights.select("a", "b", "w").unionByName(weights.select(F.col("b").alias("a"), F.col("a").alias("b"), "w")))
+    strength = links.groupBy("a").agg(F.sum("w").alias("all"))
+    shares = materialize(links.join(strength, "a").select("a", "b", (F.col("w") / F.col("all") * (1 - restart)).alias("share")))
+
+    start = F.col("reported_trx") * (restart / total)
+    scores = materialize(customers.where("reported_trx > 0").select("cust_id", start.alias("score"), start.alias("gain")))
+    while scores.agg(F.max(F.col("gain") / F.col("score"))).first()[0] > precision * restart / 5:
+        passed = (
+            shares.join(scores.where("gain > 0").select(F.col("cust_id").alias("a"), "gain"), "a")
+            .groupBy(F.col("b").alias("cust_id")).agg(F.sum(F.col("share") * F.col("gain")).alias("gain"))
+        )
+        scores = materialize(
+            scores.select("cust_id", "score").join(passed, "cust_id", "full").select(
+                "cust_id",
+                (F.coalesce("score", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))).alias("score"),
+                F.coalesce("gain", F.lit(0.0)).alias("gain"),
+            )
+        )
+    return customers.join(scores.select("cust_id", "score"), "cust_id", "left").select(
+        "cust_id", "reported_trx", F.coalesce("score", F.lit(0.0)).alias("score")
+    )

@@ -1,4 +1,4 @@
-"""Network and profiling jobs: hop reach, components and approximate profiles."""
+"""Network and profiling jobs: hop reach, components, spread of suspicion and approximate profiles."""
 
 from __future__ import annotations
 
@@ -25,6 +25,10 @@ def run_party_components(spark, root):
     return graph.components(read_table(spark, root, "trx"))
 
 
+def run_suspicion_spread(spark, root):
+    return graph.spread_suspicion(read_table(spark, root, "trx"), read_table(spark, root, "str"))
+
+
 def run_approx_distinct_customers(spark, root):
     return approx.approx_distinct_customers(read_table(spark, root, "trx"))
 
