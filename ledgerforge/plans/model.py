@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.draws import unit
 from ledgerforge.functions.text import decimal_text, integer_text
-from ledgerforge.operators.joins import broadcast_bounded, broadcast_counted, broadcast_limit
+from ledgerforge.operators.joins import broadcast_bounded, broadcast_counted, broadcast_limit, materialize
 from ledgerforge.operators.quality import dedup_by_key
 from ledgerforge.plans.investigation import reported_ids, used_slice
 from ledgerforge.sources.dataset import read_dataset
@@ -121,23 +120,12 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def case_label_model(trx, cases, retail, corporate, account) -> DataFrame:
-    """Trains on the train split by case and reports both splits: lines, positive rate, ROC AUC."""
-    lines = split_by_case(labelled_lines(trx, cases, retail, corporate, account)).cache()
+    """Every labelled case line with its label, its split and its score; only lines of the split "train" taught the model."""
+    lines = materialize(split_by_case(labelled_lines(trx, cases, retail, corporate, account)))
     train = lines.where(F.col("split") == "train")
     if train.select("y").distinct().count() < 2:
         raise ValueError("training needs both labels among the labelled case lines")
-    model = fit(train)
-    scored = score(model, lines)
-    ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="y", metricName="areaUnderROC")
-    rows = []
-    for split in ("train", "test"):
-        part = scored.where(F.col("split") == split)
-        stats = part.agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("rate")).first()
-        labels = part.select("y").distinct().count()
-        auc = ev.evaluate(part) if labels == 2 else None
-        rows.append((split, int(stats["n"]), stats["rate"], auc))
-    lines.unpersist()
-    return trx.sparkSession.createDataFrame(rows, "split string, lines long, positive_rate double, auc double")
+    return score(fit(train), lines).select("ins_id", "trx_id", F.col("y").cast("int").alias("label"), "split", "score")
 
 
 def transaction_risk_scores(trx, cases, retail, corporate, account) -> DataFrame:

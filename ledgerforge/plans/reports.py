@@ -232,7 +232,10 @@ def shared_accounts(trx: DataFrame) -> DataFrame:
 
 
 def customer_dimension(retail: DataFrame, corporate: DataFrame) -> DataFrame:
-    """One row per customer id across retail and corporate, with kind and row counts."""
+    """One row per customer id across retail and corporate, with kind and row counts.
+
+    Ages are read as the typed loads read them: spaces around the number don't matter.
+    """
     none = F.lit(None).cast("int")
     r = retail.select("cust_id", F.lit(1).alias("r"), F.lit(0).alias("c"), integer_text("age").alias("age"), none.alias("legal_age"))
     c = corporate.select("cust_id", F.lit(0).alias("r"), F.lit(1).alias("c"), none.alias("age"), integer_text("legal_age").alias("legal_age"))

@@ -1,15 +1,22 @@
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ledgerforge.plans import model as ml
 from ledgerforge.sources.dataset import read_dataset
-from tests.support import data_dir
+from tests.support import bag, data_dir, duck, rows_of
 
 
-def test_model_runs_on_the_tables(spark):
-    out = {r.split: r for r in ml.run_case_label_model(spark, data_dir("sf0.01")).collect()}
-    assert set(out) == {"train", "test"}
-    assert out["train"].lines > out["test"].lines > 0
-    assert out["test"].auc is None or 0.0 <= out["test"].auc <= 1.0
+def auc(scored, split: str) -> float:
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored.where(F.col("split") == split))
+
+
+def test_every_labelled_line_has_a_score(spark):
+    root = data_dir("sf0.01")
+    scored = ml.run_case_label_model(spark, root)
+    want = duck("SELECT ins_id, trx_id, label::INT FROM str WHERE label IN ('0', '1') AND trx_id IN (SELECT trx_id FROM trx)", root)
+    assert rows_of(scored.select("ins_id", "trx_id", "label")) == bag(want)
+    assert scored.where("score between 0 and 1").count() == len(want)
+    assert scored.where("ins_id is not null").groupBy("ins_id").agg(F.count_distinct("split").alias("n")).where("n > 1").isEmpty()
 
 
 def test_model_learns_a_planted_signal(spark):
@@ -20,8 +27,7 @@ def test_model_learns_a_planted_signal(spark):
         "label", F.when(F.col("trx_code").isin("trx_cd_a", "trx_cd_b", "trx_cd_c", "trx_cd_d", "trx_cd_e",
                                                "trx_cd_f", "trx_cd_g", "trx_cd_h"), "1").otherwise("0")
     ).drop("trx_code")
-    out = {r.split: r for r in ml.case_label_model(t["trx"], planted, t["retail"], t["corporate"], t["account"]).collect()}
-    assert out["test"].auc > 0.9
+    assert auc(ml.case_label_model(t["trx"], planted, t["retail"], t["corporate"], t["account"]), "test") > 0.9
 
 
 def test_scores_cover_every_transaction(spark):

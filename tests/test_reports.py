@@ -25,3 +25,12 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, job, sql):
     root = data_dir(folder)
     assert_same(job(spark, root), sql, root)
+
+
+def test_customer_dimension_on_made_up_rows(spark):
+    # made-up customers: an age with spaces, a repeated id, an id in both tables, and an age that is no number
+    retail = spark.createDataFrame([("r1", " 45 "), ("r2", "30"), ("r2", "31"), ("b", "4x")], "cust_id string, age string")
+    corporate = spark.createDataFrame([("b", "50")], "cust_id string, legal_age string")
+    assert {tuple(r) for r in rp.customer_dimension(retail, corporate).collect()} == {
+        ("r1", "retail", 1, 0, 45, None), ("r2", "retail", 2, 0, None, None), ("b", "both", 1, 1, None, 50),
+    }
