@@ -42,9 +42,16 @@ GENERAL = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24, "[0-9a-f]{24}"),
 )
+#: What follows the first line of a private key: all up to its last line or, where that is missing, the lines of key data.
+#: Key data are long runs of base64 characters (a backslash belongs to escaped line ends) and a last run that is no plain word.
+KEY_BODY = (
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):\x20?\S++)*+"
+    r"(?:(?:[^A-Za-z0-9\\-]*+[A-Za-z0-9+/=\\]{20,}+)++(?:[^A-Za-z0-9\\-]*+(?![A-Z]?[a-z]*+(?![A-Za-z0-9+/=]))[A-Za-z0-9+/=\\]++)?)?)"
+)
 #: Published formats of single issuers.
 ISSUED = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("git_host", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     Rule("chat_app", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
@@ -131,17 +138,55 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     return scanned.select("row", "doc_id").join(spans, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _byte_spans(text: Column, rule: Rule) -> Column:
+    """Where the bytes of each long enough match start and end."""
+    found, caught, around = _matches(text, rule)
+    each = F.zip_with(F.arrays_zip(found.alias("match"), caught.alias("caught")), around, lambda m, gap: F.struct(
+        F.octet_length(gap).alias("gap"), F.coalesce(F.octet_length(m["match"]), F.lit(0)).alias("length"), m["caught"].alias("caught")
+    ))
+
+    def add(state: Column, hit: Column) -> Column:
+        start = state["at"] + hit["gap"]
+        span = F.struct(start.alias("start"), (start + hit["length"]).alias("end"))
+        spans = F.when(hit["caught"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct((start + hit["length"]).alias("at"), spans.alias("spans"))
+
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    spans = F.aggregate(each, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    return F.when(_tried(text, rule) & F.exists(caught, lambda x: x), spans).otherwise(none)
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with a mask for each span; spans that overlap share one."""
+
+    def add(state: Column, span: Column) -> Column:
+        gap = F.struct(state["at"].alias("start"), span["start"].alias("end"))
+        apart = span["start"] >= state["at"]
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"), F.when(apart, F.concat(state["gaps"], F.array(gap))).otherwise(state["gaps"]).alias("gaps")
+        )
+
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    gaps = F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("at"), none.alias("gaps")), add, lambda state: F.concat(
+        state["gaps"], F.array(F.struct(state["at"].alias("start"), F.octet_length(text).alias("end")))
+    ))
+    # Bytes are cut in constant time, characters are not; the array hands the same bytes to every cut.
+    cut = F.transform(F.array(text.cast("binary")), lambda data: F.array_join(
+        F.transform(gaps, lambda gap: F.substring(data, gap["start"] + 1, gap["end"] - gap["start"]).cast("string")), MASK
+    ))
+    return F.get(cut, F.lit(0))
+
+
 def remove_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents with every secret in ``text`` replaced by a mask; all other columns stay."""
-    columns = documents.columns
-    tried = with_candidates(documents, rules)
-    for rule in rules:
-        found, caught, around = _matches(F.col("text"), rule)
-        masked = F.zip_with(found, caught, lambda m, ok: F.when(ok, F.lit(MASK)).otherwise(m))
-        joined = F.array_join(F.zip_with(around, masked, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
-        text = F.col("text")
-        tried = tried.withColumn("text", F.when(_tried(text, rule), F.when(F.exists(caught, lambda x: x), joined).otherwise(text)).otherwise(text))
-    return tried.select(*columns)
+    """The documents with every secret in ``text`` replaced by a mask; all other columns stay.
+
+    All rules see the original text, so none hides a part of what another one finds.
+    """
+    text = F.col("text")
+    spans = F.flatten(F.array(*[_byte_spans(text, rule) for rule in rules]))
+    tried = with_candidates(documents, rules).withColumn("secret spans", spans)
+    masked = F.when(F.size("secret spans") > 0, _masked(text, F.col("secret spans"))).otherwise(text)
+    return tried.withColumn("text", masked).select(*documents.columns)
 
 
 def span_texts(spans: Column) -> Column:
