@@ -39,7 +39,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4096 tokens."""
+    """The token ids of each piece of each document, and where it lies in sequences of 4096 tokens."""
     return packing.pack_documents(docs, word_tokenizer())
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.llm import fingerprint, language, mixing, neardup, packing, quality, rules, secret_scan, sharding, token_counts
-from ledgerforge.llm.tables import read, remainder
+from ledgerforge.llm.tables import map_arrow, read, remainder
 from ledgerforge.llm.vocabulary import word_tokenizer
 
 
@@ -17,8 +20,18 @@ def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_packing(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return packing.pack_documents(read(spark, root, "documents"), word_tokenizer())
+    """Where all documents lie in sequences of 4096 tokens, with a checksum of each piece's ids as little-endian 32-bit numbers."""
+    packed = packing.pack_documents(read(spark, root, "documents"), word_tokenizer())
+    kept = ["doc_id", "piece", "start", "length", "sequence_id", "offset"]
+
+    def digest(batches):
+        for batch in batches:
+            data = batch.column("ids").flatten().to_numpy().astype("<i4", copy=False)
+            at = np.append(0, np.cumsum(batch.column("length").to_numpy()))
+            sums = [crc32(data[lo:hi]) for lo, hi in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+            yield {name: batch.column(name) for name in kept} | {"ids_crc32": sums}
+
+    return map_arrow(packed, digest, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def run_quality(spark: SparkSession, root: str) -> DataFrame:

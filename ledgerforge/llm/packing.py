@@ -16,14 +16,14 @@ as often as they occur; an empty table gives an empty result.
 from __future__ import annotations
 
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerforge.llm.tables import map_arrow
+from ledgerforge.llm.tables import map_arrow, stored
 from ledgerforge.llm.text import slices
 from ledgerforge.llm.vocabulary import worker_ids
 from ledgerforge.operators.joins import materialize
@@ -39,21 +39,25 @@ class Room(NamedTuple):
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, length: int, end_id: int = 1) -> DataFrame:
-    """One row per piece of at most ``length`` ids: doc_id, piece, start, length, ids_crc32."""
+    """One row per piece of at most ``length`` ids: doc_id, piece, start, length, ids."""
 
     def cut(batches):
         encode = worker_ids(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
-            texts = [(text or "").encode() for text in batch.column("text").to_pylist()]
-            rows = [
-                (doc, k, k * length, len(part) // 4, crc32(part))
-                for doc, ids in zip(batch.column("doc_id").to_pylist(), encode.of(texts), strict=True)
-                for k, part in enumerate((ids + end)[lo:lo + 4 * length] for lo in range(0, len(ids) + 4, 4 * length))
-            ]
-            yield dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), zip(*rows, strict=True), strict=True))
+            found = [ids + end for ids in encode.of([(text or "").encode() for text in batch.column("text").to_pylist()])]
+            sizes = np.array([len(ids) // 4 for ids in found])
+            pieces = -(-sizes // length)
+            doc = np.repeat(np.arange(len(found)), pieces)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            lengths = np.minimum(sizes[doc] - piece * length, length)
+            at = np.append(0, np.cumsum(lengths)).astype(np.int32)
+            yield {
+                "doc_id": batch.column("doc_id").take(pa.array(doc)), "piece": piece, "start": piece * length, "length": lengths,
+                "ids": pa.ListArray.from_arrays(at, pa.array(np.frombuffer(b"".join(found), "<i4"))),
+            }
 
-    return map_arrow(documents.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return map_arrow(documents.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 def best_fit(lengths: np.ndarray, room: Room) -> tuple[np.ndarray, np.ndarray]:
@@ -98,5 +102,10 @@ def pack(pieces: DataFrame, room: Room = Room(), lot: int = 20_000) -> DataFrame
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, room: Room = Room()) -> DataFrame:
-    """The pieces of all documents with their places: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
-    return pack(token_pieces(documents, tokenizer, room.tokens), room)
+    """The pieces of all documents with their token ids and places: doc_id, piece, start, length, ids, sequence_id, offset.
+
+    The ids of a sequence are those of its pieces by offset. Only lengths are packed; the ids, stored once, are joined to
+    the places by row, since a document may occur more than once.
+    """
+    pieces = stored(token_pieces(documents, tokenizer, room.tokens).withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    return pieces.join(pack(pieces.select("row", "length"), room).drop("length"), "row").drop("row")

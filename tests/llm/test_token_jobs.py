@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerforge.llm.jobs import run_packing
 from ledgerforge.llm.packing import Room, best_fit, pack_documents
 from ledgerforge.llm.token_counts import count_tokens
 from ledgerforge.llm.vocabulary import WordIds, word_tokenizer
@@ -39,16 +40,26 @@ def test_pieces_rebuild_every_document(table, odd_rows, library):
     for i, t in set(odd_rows):
         ids = np.array([*library.encode(t or "", add_special_tokens=False).ids, 1], "<u4")
         for k in range(0, len(ids), 100):
-            want[i, k // 100] = (k, len(ids[k:k + 100]), crc32(ids[k:k + 100].tobytes()))
-    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in got} == want
+            want[i, k // 100] = (k, len(ids[k:k + 100]), ids[k:k + 100].tolist())
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids) for r in got} == want
     ends = {}
     for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 100
+    assert len(got) == sum(-(-(len(library.encode(t or "", add_special_tokens=False).ids) + 1) // 100) for _, t in odd_rows)
     assert pack_documents(table([]), word_tokenizer()).count() == 0
 
 
+def test_packing_job_sums_up_the_ids(spark, table, library, tmp_path):
+    rows = list(enumerate(TEXTS))
+    table(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = run_packing(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    want = {i: crc32(np.array([*library.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes()) for i, t in rows}
+    assert {r.doc_id: r.ids_crc32 for r in got.collect()} == want
+
+
 def test_best_fit_respects_every_room():
     lengths = np.random.default_rng(1).integers(1, 60, 500)
     room = Room(tokens=100, pieces=3, attention=5000)
