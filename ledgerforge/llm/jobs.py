@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm import fingerprint, language, mixing, neardup, packing, quality, rules, secret_scan, sharding, token_counts
-from ledgerforge.llm.tables import map_arrow, read, remainder
+from ledgerforge.llm import alignment, fingerprint, language, merkle, mixing, neardup, packing, quality, rules, secret_scan, sharding
+from ledgerforge.llm import token_counts, vector_search
+from ledgerforge.llm.tables import map_arrow, read, remainder, stored
 from ledgerforge.llm.vocabulary import word_tokenizer
 
 
@@ -98,3 +99,27 @@ def run_mixing(spark: SparkSession, root: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their three-word shingles."""
     return neardup.near_duplicates(read(spark, root, "documents"), size=3, percent=85)
+
+
+def run_vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    return vector_search.highest_products(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def run_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Proofs that documents belong to the manifest, tried on copies of which a seventh had their length changed."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claimed = F.when(altered, merkle.leaf_digest(n_chars=F.col("n_chars") + 1)).otherwise(merkle.leaf_digest())
+    proofs = merkle.certify(read(spark, root, "documents"), claimed=claimed).withColumn("folded_root", merkle.folded(F.col("claimed"), F.col("path")))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def run_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the ids of two tokenizers meet in all documents, and how usual their links are in the whole collection."""
+    aligned = alignment.align(read(spark, root, "documents"), *alignment.tokenizer_files())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    brief = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    return alignment.link_strength(brief).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
