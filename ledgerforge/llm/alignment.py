@@ -107,7 +107,7 @@ class Aligner(dict):
     def learn(self, words: set[str]) -> None:
         if len(self) + len(words) > self.most:
             self.clear()
-        new = list(words - self.keys())
+        new = [word for word in words if word not in self]
         spaced = [" " + word for word in new]
         found_a = self.a.encode_batch_fast(spaced, add_special_tokens=False)
         found_b = self.b.encode(new, num_threads=1)

@@ -14,11 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words of these characters are split into the tokenizer's own pre-tokens here: ASCII without "<", which begins special
+#: Texts of these characters are split into the tokenizer's own pre-tokens here: blanks, ASCII without "<", which begins special
 #: tokens, and the accented letters up to U+017F. No Unicode version or normal form changes them.
-PLAIN = re.compile("[!-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
+PLAIN = re.compile("[\t-\r !-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]*")
 LETTERS = "a-z\u00df-\u00f6\u00f8-\u017f"
-PRE_TOKEN = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
+PRE_TOKEN = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9\t-\r ]+")
 
 
 def word_tokenizer(folder: str | None = None) -> str:
@@ -34,55 +34,57 @@ def worker_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def units(text: bytes) -> list[str]:
+    """The text in pieces that the tokenizer never joins: pre-tokens and, where other than plain characters occur, whole words."""
+    whole = text.decode()
+    if PLAIN.fullmatch(whole):
+        return PRE_TOKEN.findall(whole.lower())
+    found = []
+    for word in map(bytes.decode, text.split()):
+        if PLAIN.fullmatch(word):
+            found += PRE_TOKEN.findall(word.lower())
+        else:
+            found.append(word)
+    return found
+
+
 class WordIds(dict):
-    """Maps a word (bytes) to its token ids as little-endian 32-bit numbers (bytes)."""
+    """Maps a pre-token or word to its token ids as little-endian 32-bit numbers (bytes)."""
 
-    def __init__(self, path: str, most: int = 300_000):
-        """``most``: words kept in memory at a time."""
+    def __init__(self, path: str, most: int = 600_000):
+        """``most``: entries kept in memory at a time."""
         super().__init__()
-        self.tokenizer, self.most, self.parts = worker_tokenizer(path), most, {}
+        self.tokenizer, self.most = worker_tokenizer(path), most
         names = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(names.values()) + 1, bool)
         self.closes[[i for name, i in names.items() if name.endswith("</w>")]] = True
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encodes the words that are not in memory yet."""
-        if len(self) + len(words) > self.most:
-            self.clear()
-            self.parts.clear()
-        new, other = {}, []
-        for word in words - self.keys():
-            text = word.decode()
-            if PLAIN.fullmatch(text):
-                new[word] = PRE_TOKEN.findall(text.lower())
-            else:
-                other.append((word, text))
-        self._learn_parts({part for parts in new.values() for part in parts} - self.parts.keys())
-        known = self.parts
-        for word, parts in new.items():
-            self[word] = known[parts[0]] if len(parts) == 1 else b"".join([known[part] for part in parts])
-        for (word, _), found in zip(other, self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-
-    def _learn_parts(self, parts: set[str], together: int = 500) -> None:
-        """Encodes pre-tokens many to a call: a token that closes a pre-token shows where the next begins."""
-        ordered = sorted(parts)
-        for lo in range(0, len(ordered), together):
-            some = ordered[lo:lo + together]
+    def learn(self, new: set[str], together: int = 500) -> None:
+        """Encodes words one by one, and pre-tokens many to a call: a token that closes one shows where the next begins."""
+        plain = sorted(unit for unit in new if PLAIN.fullmatch(unit))
+        for lo in range(0, len(plain), together):
+            some = plain[lo:lo + together]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             cuts = np.flatnonzero(self.closes[ids]) + 1
             if len(cuts) != len(some):
                 raise ValueError("the tokenizer does not close each pre-token with an end-of-word token")
             data, begin = ids.tobytes(), 0
-            for part, end in zip(some, (4 * cuts).tolist(), strict=True):
-                self.parts[part] = data[begin:end]
+            for unit, end in zip(some, (4 * cuts).tolist(), strict=True):
+                self[unit] = data[begin:end]
                 begin = end
+        words = [unit for unit in new if unit not in self]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self[word] = np.array(found.ids, "<u4").tobytes()
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each whole text."""
-        split = [text.split() for text in texts]
-        self.learn(set().union(*split))
-        return [b"".join([self[word] for word in words]) for words in split]
+        split = [units(text) for text in texts]
+        new = {unit for some in split for unit in some if unit not in self}
+        if len(self) + len(new) > self.most:
+            self.clear()
+            new = set().union(*split)
+        self.learn(new)
+        return [b"".join([self[unit] for unit in some]) for some in split]
 
 
 @lru_cache(maxsize=1)
