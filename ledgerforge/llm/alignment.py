@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
+from itertools import accumulate, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,8 @@ from ledgerforge.operators.joins import broadcast_bounded
 
 #: A space after a visible character: no token of either side reaches across it.
 CUT = re.compile(r"(?<=\S) ")
+#: How the second tokenizer writes a space.
+SPACE = "\u2581"
 #: Id pairs whose counts every task holds, at most; all rarer ones meet their counts in a join.
 HEAD = 4_000_000
 #: Links that a task gathers before it passes on their counts.
@@ -56,21 +60,11 @@ def byte_of() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
-def aligned_groups(a: list[bytes], b: list[bytes]) -> list[tuple[slice, slice]]:
-    """Which tokens of both sides lie between the places where both end."""
-    def ends(tokens: list[bytes]) -> dict[int, int]:
-        places, end = {}, 0
-        for n, token in enumerate(tokens, 1):
-            end += len(token)
-            places[end] = n
-        return places
-
-    ends_a, ends_b = ends(a), ends(b)
-    groups, i, j = [], 0, 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        groups.append((slice(i, ends_a[end]), slice(j, ends_b[end])))
-        i, j = ends_a[end], ends_b[end]
-    return groups
+def aligned_groups(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
+    """The places where the tokens of both sides end at the same byte: how many of each side lie before."""
+    ends_a = dict(zip(accumulate(map(len, a)), count(1)))
+    ends_b = dict(zip(accumulate(map(len, b)), count(1)))
+    return [(ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
 
 
 def linked_tokens(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
@@ -91,7 +85,7 @@ def linked_tokens(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
 class Aligner(dict):
     """Maps a word to its alignment, or to None where a tokenizer loses its bytes."""
 
-    def __init__(self, file_a: str, file_b: str, most: int = 200_000):
+    def __init__(self, file_a: str, file_b: str, most: int = 800_000):
         """``file_a``: a byte-level tokenizer; ``file_b``: a sentence-piece model that puts a space in front. ``most``: words kept in memory."""
         super().__init__()
         from sentencepiece import SentencePieceProcessor
@@ -99,38 +93,56 @@ class Aligner(dict):
 
         self.most, self.a, self.b = most, Tokenizer.from_file(file_a), SentencePieceProcessor(model_file=file_b)
         self.a.encode_special_tokens = True
-        code = byte_of()
-        self.bytes_a = {i: bytes(code.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        code, names = byte_of(), {i: token for token, i in self.a.get_vocab().items()}
+        self.bytes_a = [bytes(code.get(c, 0) for c in names.get(i, "")) for i in range(max(names) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.starts = [np.array([token.startswith(b" ") for token in side]) for side in (self.bytes_a, self.bytes_b)]
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: set[str], together: int = 500) -> None:
+        """Aligns new words. Those without white space go many to a call: each begins with the next token that begins with a space."""
         if len(self) + len(words) > self.most:
             self.clear()
-        new = [word for word in words if word not in self]
-        spaced = [" " + word for word in new]
-        found_a = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-        found_b = self.b.encode(new, num_threads=1)
-        for word, text, a, b in zip(new, spaced, found_a, found_b, strict=True):
+        solid, other = [], []
+        for word in words:
+            if word not in self:
+                (solid if word.split() == [word] and SPACE not in word else other).append(word)
+        for lo in range(0, len(solid), together):
+            some = solid[lo:lo + together]
+            text = " ".join(some)
+            sides = []
+            for ids, starts in zip((self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)), self.starts, strict=True):
+                places = [*np.flatnonzero(starts[ids]).tolist(), len(ids)]
+                sides.append([ids[i:j] for i, j in pairwise(places)])
+            for word, a, b in zip(some, *sides, strict=True):
+                self[word] = self.align(word, a, b)
+        for word in other:
             # a text that ends in a space ends in an empty word, to which the second tokenizer gives no id of its own
-            self[word] = self.align(text.encode(), a.ids, b or [self.b.piece_to_id("▁")])
+            b = self.b.encode(word) or [self.b.piece_to_id(SPACE)]
+            self[word] = self.align(word, self.a.encode(" " + word, add_special_tokens=False).ids, b)
 
-    def align(self, text: bytes, ids_a: list[int], ids_b: list[int]) -> Word | None:
-        a, b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
+    def align(self, word: str, ids_a: list[int], ids_b: list[int]) -> Word | None:
+        """The alignment of a word and the space before it."""
+        text, a, b = (" " + word).encode(), [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
         if b"".join(a) != text or b"".join(b) != text:
             return None
-        groups, links = [], []
-        for span_a, span_b in aligned_groups(a, b):
-            some_a, some_b = ids_a[span_a], ids_b[span_b]
-            groups.append(",".join(map(str, some_a)) + "|" + ",".join(map(str, some_b)))
-            links += [some_a[i] << 32 | some_b[j] for i, j in linked_tokens(a[span_a], b[span_b])]
-        return Word(len(a), len(b), len(groups), ";".join(groups), np.array(links, "<i8").tobytes())
-
-    def of(self, text: str | None) -> list[Word] | None:
-        """The aligned words of a whole text; none if a tokenizer loses bytes of it."""
-        words = CUT.split(text) if text else []
-        found = [self[word] for word in words]
-        return [] if None in found else found
+        groups, links, i, j = [], array("q"), 0, 0
+        for next_i, next_j in aligned_groups(a, b):
+            if next_i == i + 1 and next_j == j + 1:
+                groups.append(f"{ids_a[i]}|{ids_b[j]}")
+                links.append(ids_a[i] << 32 | ids_b[j])
+            else:
+                groups.append(",".join(map(str, ids_a[i:next_i])) + "|" + ",".join(map(str, ids_b[j:next_j])))
+                links.extend([ids_a[i + x] << 32 | ids_b[j + y] for x, y in linked_tokens(a[i:next_i], b[j:next_j])])
+            i, j = next_i, next_j
+        return Word(len(a), len(b), len(groups), ";".join(groups), links.tobytes())
+
+    def of(self, texts: list[str | None]) -> list[list[Word]]:
+        """The aligned words of each whole text; none if a tokenizer loses bytes of it."""
+        split = [CUT.split(text) if text else [] for text in texts]
+        self.learn(set().union(*split))
+        found = [[self[word] for word in words] for words in split]
+        return [[] if None in words else words for words in found]
 
 
 @lru_cache(maxsize=1)
@@ -155,9 +167,7 @@ def align(documents: DataFrame, file_a: str, file_b: str) -> DataFrame:
     def run(batches):
         words = worker_aligner(file_a, file_b)
         for batch in slices(batches):
-            texts = batch.column("text").to_pylist()
-            words.learn({word for text in texts if text for word in CUT.split(text)})
-            found = [words.of(text) for text in texts]
+            found = words.of(batch.column("text").to_pylist())
             links = [np.unique(np.frombuffer(b"".join([w.links for w in some]), "<i8"), return_counts=True) for some in found]
             at = pa.array(np.append(0, np.cumsum([len(codes) for codes, _ in links])), pa.int32())
             codes, times = np.concatenate([c for c, _ in links]), np.concatenate([t for _, t in links])
@@ -183,7 +193,7 @@ def _codes(batch: pa.RecordBatch) -> np.ndarray:
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """In how many texts two ids are linked: code (both ids), n, and whether no other partner of the first id has more."""
 
-    def count(batches):
+    def sums(batches):
         waiting, size = [], 0
         for batch in batches:
             waiting.append(_codes(batch))
@@ -196,7 +206,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
             codes, n = np.unique(np.concatenate(waiting), return_counts=True)
             yield {"code": codes, "n": n}
 
-    counts = stored(map_arrow(aligned.select("link_a", "link_b"), count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "pairs")
+    counts = stored(map_arrow(aligned.select("link_a", "link_b"), sums, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "pairs")
     first = F.shiftright("code", 32)
     highest = counts.groupBy(first.alias("a")).agg(F.max("n").alias("most"))
     # no more rows than the first tokenizer has ids

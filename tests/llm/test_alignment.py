@@ -90,5 +90,4 @@ def test_groups_spell_the_text(table):
 def test_memory_of_words_is_bounded():
     words = alignment.Aligner(*alignment.tokenizer_files(), most=3)
     for text in ("one two", "three four", "one two"):
-        words.learn(set(text.split()))
-        assert len(words) <= 3 and len(words.of(text)) == 2
+        assert len(words.of([text])[0]) == 2 and len(words) <= 3
