@@ -56,7 +56,7 @@ def connected_groups(links: DataFrame, most: int = 1_000_000) -> DataFrame:
                 nodes, roots = union_find(*(np.concatenate(side) for side in zip(*pairs, strict=True)), level)
                 yield {"node": nodes, "root": roots}
 
-        found = map_arrow(links.repartition(parts, "a"), find, "node long, root long")
+        found = map_arrow(links.repartition(parts, "a", "b"), find, "node long, root long")
         if parts == 1:
             break
         found = materialize(found)

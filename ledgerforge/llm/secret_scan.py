@@ -59,6 +59,8 @@ ISSUED = (
 )
 RULES = GENERAL + ISSUED
 MASK = "[REMOVED]"
+#: A helper column beside those of the documents; names with a space keep clear of theirs.
+TRIED = "tried rules"
 
 
 def _key() -> Column:
@@ -91,15 +93,15 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def with_candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """The documents with ``kinds``, the indexed rules to try on each; candidates are broadcast where their count allows."""
-    found, _ = broadcast_counted(candidates(documents, rules))
-    return documents.withColumn("key", _key()).join(found, "key", "left").drop("key")
+    """The documents with ``TRIED``, the indexed rules to try on each; candidates are broadcast where their count allows."""
+    found, _ = broadcast_counted(candidates(documents.select("doc_id", "text"), rules).select(F.col("key").alias("tried key"), F.col("kinds").alias(TRIED)))
+    return documents.withColumn("tried key", _key()).join(found, "tried key", "left").drop("tried key")
 
 
 def _tried(text: Column, rule: Rule) -> Column:
     if trigram_query(rule.pattern) is None:
         return F.coalesce(text.rlike(rule.test or rule.pattern), F.lit(False))
-    return F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
+    return F.coalesce(F.array_contains(F.col(TRIED), rule.kind), F.lit(False))
 
 
 def _matches(text: Column, rule: Rule) -> tuple[Column, Column, Column]:

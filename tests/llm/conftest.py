@@ -1,6 +1,6 @@
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, row string, kept string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, row string, kept string, key string, kinds string"
 
 
 @pytest.fixture(scope="session")
@@ -8,7 +8,7 @@ def table(spark):
     """Documents from (id, text) or (id, text, lang), with extra columns named like those that the jobs add."""
 
     def make(rows):
-        return spark.createDataFrame([(r[0], r[1], r[2] if len(r) > 2 else None, None, None, "x", "y", "z") for r in rows], SCHEMA).repartition(3)
+        return spark.createDataFrame([(r[0], r[1], r[2] if len(r) > 2 else None, None, None, "x", "y", "z", "k", "l") for r in rows], SCHEMA).repartition(3)
 
     return make
 
