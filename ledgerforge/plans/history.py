@@ -8,10 +8,11 @@ look-back period is put together from the fewest such sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import decimal_text, event_timestamp
+from ledgerforge.operators.intervals import DAY, blocks_around, period_blocks, second_of
 from ledgerforge.operators.joins import broadcast_bounded, materialize
 from ledgerforge.operators.quality import dedup_by_key
 from ledgerforge.plans import sqltext as q
@@ -20,25 +21,6 @@ from ledgerforge.schemas import AMOUNT
 from ledgerforge.sources.dataset import read_table
 
 LOOK_BACK_DAYS = 90
-DAY = 86400
-UNITS = [1, 60, 3600, DAY]  # seconds in a second, a minute, an hour and a day
-
-
-def _blocks(unit: int, start: Column, end: Column) -> Column:
-    """The blocks of ``unit`` seconds that fill [start, end), both multiples of the unit."""
-    first, last = F.floor(start / unit), F.floor(end / unit) - 1
-    numbers = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
-    return F.transform(numbers, lambda b: F.struct(F.lit(unit).alias("unit"), b.alias("block")))
-
-
-def _period(start: Column, end: Column) -> Column:
-    """[start, end) in blocks: small ones at both ends, days in between."""
-    parts = []
-    for unit, larger in zip(UNITS, UNITS[1:], strict=False):
-        inner_start, inner_end = F.ceil(start / larger) * larger, F.floor(end / larger) * larger
-        parts += [_blocks(unit, start, inner_start), _blocks(unit, inner_end, end)]
-        start, end = inner_start, inner_end
-    return F.concat(*parts, _blocks(UNITS[-1], start, end))
 
 
 def reported_transaction_history(trx: DataFrame, cases: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
@@ -49,11 +31,10 @@ def reported_transaction_history(trx: DataFrame, cases: DataFrame, days: int = L
     ids = broadcast_bounded(reported_ids(cases), n)
     customers = materialize(columns.join(ids, "trx_id", "left_semi").select("cust_id").distinct())
     at = event_timestamp("trx_date", "trx_time")
-    second = F.unix_date(F.col("at").cast("date")).cast("long") * DAY + F.hour("at") * 3600 + F.minute("at") * 60 + F.second("at")
     past = materialize(
         dedup_by_key(columns.join(broadcast_bounded(customers, n), "cust_id", "left_semi"), "trx_id")
         .withColumn("at", at).where("at is not null")
-        .select("trx_id", "cust_id", "target_cust_id", decimal_text("trx_amt").alias("trx_amt"), second.alias("second"))
+        .select("trx_id", "cust_id", "target_cust_id", decimal_text("trx_amt").alias("trx_amt"), second_of("at").alias("second"))
     )
     reported = materialize(past.join(ids, "trx_id", "left_semi"))
 
@@ -62,11 +43,11 @@ def reported_transaction_history(trx: DataFrame, cases: DataFrame, days: int = L
         F.sum("trx_amt").alias("amt"), F.max("trx_amt").alias("largest"),
     ))
     sums = [F.sum("n").alias("n"), F.sum("readable").alias("readable"), F.sum("amt").alias("amt"), F.max("largest").alias("largest")]
-    blocks = F.explode(F.array(*[F.struct(F.lit(u).alias("unit"), F.floor(F.col("second") / u).alias("block")) for u in UNITS]))
+    blocks = F.explode(blocks_around(F.col("second")))
     by_block = moments.withColumn("b", blocks).groupBy("cust_id", "b.unit", "b.block").agg(*sums)
     asked = reported.select("cust_id", "second").distinct()
     before = (
-        asked.withColumn("b", F.explode(_period(F.col("second") - days * DAY, F.col("second"))))
+        asked.withColumn("b", F.explode(period_blocks(F.col("second") - days * DAY, F.col("second"))))
         .select("cust_id", "second", "b.*").join(by_block, ["cust_id", "unit", "block"])
         .groupBy("cust_id", "second").agg(*sums)
     )

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["account", "corporate", "retail", "trx", "str", "platform"]
+TABLES = ["account", "account_next", "account_owner", "corporate", "retail", "trx", "str", "platform"]
 
 
 def data_dir(name: str) -> str:
