@@ -64,14 +64,38 @@ def dense_ordinal(keys: DataFrame, key: str, ordinal: str = "ordinal", partition
     )
 
 
+#: Keys drawn to guess how far a pool reaches.
+SAMPLED = 10_000
+
+
+def low_keys(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The distinct keys up to some bound, at least ``n`` of them if there are so many.
+
+    The bound is guessed from a sample and raised until enough keys lie below it, so for a small pool most keys
+    are neither shuffled nor sorted.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+    rows = keys.count()
+    chance = F.pmod(F.xxhash64(key, F.lit("pool")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sample = keys.where(chance * rows < SAMPLED).distinct().limit(4 * SAMPLED).toArrow().column(0).to_pylist() if rows > SAMPLED else []
+    ordered = sorted(sample, key=lambda k: k.encode() if isinstance(k, str) else k)
+    place = int(2 * n * len(ordered) / max(rows, 1)) + 10
+    while place < len(ordered):
+        low = materialize(keys.where(F.col(key) <= F.lit(ordered[place])).distinct())
+        if low.count() >= n:
+            return low
+        place *= 4
+    return keys
+
+
 def key_pool(df: DataFrame, key: str, n: int, slot: str = "slot") -> DataFrame:
     """The first min(n, keys) distinct non-null keys in ascending byte order, numbered by slot.
 
-    All keys are numbered in parallel and those below n kept, so no task ever holds the pool.
+    The lowest keys are numbered in parallel and those below n kept, so no task ever holds the pool.
     """
     if n < 1:
         raise ValueError("a pool needs n >= 1")
-    return dense_ordinal(df, key, slot).where(F.col(slot) < n)
+    return dense_ordinal(low_keys(df, key, n), key, slot).where(F.col(slot) < n)
 
 
 def mix_pools(corporate: DataFrame, retail: DataFrame, size: int, corporate_share: float = 0.3) -> DataFrame:

@@ -56,7 +56,7 @@ def test_instants_ignore_the_session_time_zone(spark):
 
 def test_usage_text_keeps_every_value(spark, tmp_path):
     # made-up values that plain comma-separated text would change
-    names = [" Role1 ", "", None, 'a"b,c', "two\nlines", "two\r\nlines", "\\", "\\n", "#x", "'"]
+    names = [" Role1 ", "", None, 'a"b,c', "two\nlines", "two\r\nlines", "\\", "\\n", "\\N", "\\\\N", "#x", "'"]
     log = spark.createDataFrame([(k, name, 20, name, 1, "2016-1-1") for k, name in enumerate(names)], USAGE_SCHEMA)
     append_csv(log, str(tmp_path / "log"))
     got = read_usage_csv(spark, str(tmp_path / "log")).orderBy("id").collect()

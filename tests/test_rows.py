@@ -71,3 +71,16 @@ def test_pools_are_numbered_in_parallel(spark):
     pool = rows.key_pool(df, "key", 120)
     assert [tuple(r) for r in pool.orderBy("slot").collect()] == [(i, f"k{i:04d}") for i in range(120)]
     assert "TakeOrdered" not in pool._jdf.queryExecution().toString()
+
+
+def test_pools_are_the_lowest_keys(spark, monkeypatch):
+    from ledgerforge.operators import rows
+
+    monkeypatch.setattr(rows, "SAMPLED", 50)
+    ids = sorted(f"k{i * 7919 % 10007}" for i in range(3000))
+    table = spark.createDataFrame([(k,) for k in ids + ids[:500] + [None, "é", ""]], "id string")
+    want = sorted({*ids, "é", ""}, key=str.encode)
+    for n in (1, 40, 900, 5000):
+        got = [r.id for r in rows.key_pool(table, "id", n).orderBy("slot").collect()]
+        assert got == want[:n]
+    assert rows.low_keys(table, "id", 40).count() < 1000
