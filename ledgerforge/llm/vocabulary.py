@@ -51,7 +51,7 @@ def units(text: bytes) -> list[str]:
 class WordIds(dict):
     """Maps a pre-token or word to its token ids as little-endian 32-bit numbers (bytes)."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         """``most``: entries kept in memory at a time."""
         super().__init__()
         self.tokenizer, self.most = worker_tokenizer(path), most
@@ -79,12 +79,11 @@ class WordIds(dict):
     def of(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each whole text."""
         split = [units(text) for text in texts]
-        new = {unit for some in split for unit in some if unit not in self}
-        if len(self) + len(new) > self.most:
+        found = set().union(*split)
+        if len(self) + len(found) > self.most:
             self.clear()
-            new = set().union(*split)
-        self.learn(new)
-        return [b"".join([self[unit] for unit in some]) for some in split]
+        self.learn({unit for unit in found if unit not in self})
+        return [b"".join(map(self.__getitem__, some)) for some in split]
 
 
 @lru_cache(maxsize=1)
