@@ -10,9 +10,12 @@ count as lower case.
 2. In each band, documents with equal keys meet their smallest id, the hub. So a
    document is listed once per hub, not once per partner, and all documents
    that share a key also share a hub.
-3. The documents around a hub are compared with each other on their full sets,
-   in tiles of bounded size, by matrix products over the shingles they share.
-   Each tile reports just enough links to connect what it found alike.
+3. The documents around a hub are dealt to tiles of bounded size, each with the
+   hub, and compared there on their full sets, by matrix products over the
+   shingles they share. What a tile connects with the hub is in one group and
+   needs no more comparison. Only the documents left over are compared with
+   all others around the hub, so a million near copies of one text cost about
+   a million rows, not their square.
 4. Union-find joins the links into groups, and every document takes the group
    of its class.
 
@@ -82,24 +85,21 @@ def linked_sets(sets: list[np.ndarray], percent: int, width: int = 4096) -> np.n
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """A link from the first member of each connected group to each other member."""
-    links, left = [], np.ones(len(linked), bool)
+def first_of_group(linked: np.ndarray) -> np.ndarray:
+    """For each member the first member of its connected group."""
+    group = np.full(len(linked), -1)
     for first in range(len(linked)):
-        if left[first]:
-            left[first] = False
-            reached = np.array([first])
-            while len(reached):
-                reached = np.flatnonzero(linked[reached].any(axis=0) & left)
-                left[reached] = False
-                links += [(first, x) for x in reached.tolist()]
-    return links
+        reached = np.array([first]) if group[first] < 0 else np.array([], int)
+        while len(reached):
+            group[reached] = first
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (group < 0))
+    return group
 
 
-def verified_links(documents: DataFrame, hubs: DataFrame, size: int, percent: int, tile: int = 512) -> DataFrame:
-    """Links (a, b) that connect all documents around a common hub that are similar enough."""
-    hubs = materialize(hubs)
-    needed, _ = broadcast_counted(hubs.select(F.col("node").alias("doc_id")).distinct())
+def compared(documents: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """(hub, first, node) for each row (tile, hub, node): the smallest document that the node is connected with inside the tile."""
+    tiles, _ = broadcast_counted(tiles)
+    needed, _ = broadcast_counted(tiles.select(F.col("node").alias("doc_id")).distinct())
 
     def full_sets(batches):
         for batch in slices(batches):
@@ -107,37 +107,67 @@ def verified_links(documents: DataFrame, hubs: DataFrame, size: int, percent: in
             data = codes.tobytes()
             yield {"node": batch.column("doc_id"), "codes": [data[8 * a:8 * b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]}
 
-    sets = map_arrow(documents.select("doc_id", "text").join(needed, "doc_id", "left_semi"), full_sets, "node long, codes binary")
-    chunks = hubs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("chunks"))
-    chunks, _ = broadcast_counted(chunks)
-    chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
-    tiled = (
-        hubs.join(chunks, "hub").withColumn("chunk", chunk)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select("node", F.xxhash64("hub", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"))
-    )
-    tiled, _ = broadcast_counted(tiled)
-
     def compare(batches):
-        tile, nodes, sets = None, [], []
+        tile, hub, nodes, sets = None, None, [], []
 
-        def links() -> dict:
-            found = spanning_links(linked_sets(sets, percent)) if len(sets) > 1 else []
-            return {"a": [nodes[a] for a, _ in found], "b": [nodes[b] for _, b in found]}
+        def groups() -> dict:
+            return {"hub": [hub] * len(nodes), "first": [nodes[k] for k in first_of_group(linked_sets(sets, percent))], "node": nodes}
 
         for batch in batches:
-            for at, node, codes in zip(*(batch.column(c).to_pylist() for c in ("tile", "node", "codes")), strict=True):
+            for at, center, node, codes in zip(*(batch.column(c).to_pylist() for c in ("tile", "hub", "node", "codes")), strict=True):
                 if at != tile:
-                    if len(sets) > 1:
-                        yield links()
-                    tile, nodes, sets = at, [], []
+                    if nodes:
+                        yield groups()
+                    tile, hub, nodes, sets = at, center, [], []
                 nodes.append(node)
                 sets.append(np.frombuffer(codes, np.uint64))
-        if len(sets) > 1:
-            yield links()
+        if nodes:
+            yield groups()
+
+    sets = map_arrow(documents.select("doc_id", "text").join(needed, "doc_id", "left_semi"), full_sets, "node long, codes binary")
+    gathered = sets.join(tiles, "node").select("tile", "hub", "node", "codes").repartition("tile").sortWithinPartitions("tile", "node")
+    return map_arrow(gathered, compare, "hub long, first long, node long")
+
+
+def parts_of(rows: DataFrame, most: int, name: str) -> DataFrame:
+    """hub and ``name``: into how many parts of about ``most`` rows its rows go."""
+    counted, _ = broadcast_counted(rows.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias(name)))
+    return counted
+
 
-    gathered = sets.join(tiled, "node").select("tile", "node", "codes").repartition("tile").sortWithinPartitions("tile")
-    return map_arrow(gathered, compare, "a long, b long").where("a != b")
+def part(parts: str) -> F.Column:
+    return F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+
+
+def each(parts: str) -> F.Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
+def hub_tiles(members: DataFrame) -> DataFrame:
+    """(tile, hub, node) that puts each member into one tile of its hub, and the hub into all of them."""
+    others = members.where("node != hub").withColumn("chunk", part("chunks"))
+    hubs = members.where("node = hub").withColumn("chunk", each("chunks"))
+    return others.unionByName(hubs).select(F.xxhash64("hub", "chunk").alias("tile"), "hub", "node")
+
+
+def leftover_tiles(members: DataFrame, left: DataFrame, most: int) -> DataFrame:
+    """(tile, hub, node) in which each of the nodes ``left`` over meets all members around its hub."""
+    both = members.join(parts_of(left, most, "lots"), "hub")
+    everyone = both.withColumn("chunk", part("chunks")).withColumn("lot", each("lots"))
+    leftovers = both.join(left, ["hub", "node"], "left_semi").withColumn("lot", part("lots")).withColumn("chunk", each("chunks"))
+    return everyone.unionByName(leftovers.select(everyone.columns)).select(F.xxhash64("hub", "chunk", "lot").alias("tile"), "hub", "node").distinct()
+
+
+def verified_links(documents: DataFrame, hubs: DataFrame, size: int, percent: int, tile: int = 512) -> DataFrame:
+    """Links (a, b) that connect all documents around a common hub that are similar enough."""
+    hubs = materialize(hubs)
+    members = hubs.join(parts_of(hubs, tile, "chunks"), "hub")
+    found = materialize(compared(documents, hub_tiles(members), size, percent))
+    large = members.where("chunks > 1")
+    left = materialize(found.where("first != hub").join(large, ["hub", "node"], "left_semi").select("hub", "node"))
+    if not left.isEmpty():
+        found = found.unionByName(compared(documents, leftover_tiles(large, left, tile), size, percent))
+    return found.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b"))
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, rows: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from ledgerforge.llm import fingerprint
 from ledgerforge.llm.groups import connected_groups
-from ledgerforge.llm.neardup import near_duplicates, one_of_each
+from ledgerforge.llm.neardup import hub_tiles, near_duplicates, one_of_each, parts_of, verified_links
 
 
 def brute_force(rows, size, percent):
@@ -40,6 +40,29 @@ def test_groups_equal_brute_force(table):
     assert got == brute_force(rows, 3, 85)
 
 
+def test_many_tiles_around_one_hub_equal_brute_force(spark, table):
+    draw = random.Random(8)
+    rows, last = [], [f"w{k}" for k in range(60)]
+    for i in range(120):
+        # each third text changes the one before it, so that chains lead away from the hub; the others change the first
+        changed = [f"w{k}" for k in range(60)] if i % 3 else list(last)
+        changed[draw.randrange(60)] = f"x{i}"
+        last = changed if i % 3 == 0 else last
+        rows.append((i, " ".join(changed)))
+    hubs = spark.range(120).selectExpr("0L as hub", "id as node")
+    links = verified_links(table(rows), hubs, 3, 85, tile=10)
+    got = {r.node: r.group for r in connected_groups(links).collect()}
+    want = brute_force(rows, 3, 85)
+    assert {i: got.get(i, i) for i in range(120)} == {i: group for i, (_, group) in want.items()}
+    assert len(set(got.values())) < len(got)
+
+
+def test_rows_compared_grow_with_the_copies(spark):
+    for copies in (1000, 16000):
+        hubs = spark.range(copies).selectExpr("0L as hub", "id as node")
+        assert hub_tiles(hubs.join(parts_of(hubs, 512, "chunks"), "hub")).count() < 1.01 * copies
+
+
 def test_odd_rows(table, odd_rows):
     got = near_duplicates(table(odd_rows)).collect()
     assert len(got) == len(odd_rows)
