@@ -56,7 +56,9 @@ def connected_groups(links: DataFrame, most: int = 1_000_000) -> DataFrame:
                 nodes, roots = union_find(*(np.concatenate(side) for side in zip(*pairs, strict=True)), level)
                 yield {"node": nodes, "root": roots}
 
-        found = map_arrow(links.repartition(parts, "a", "b"), find, "node long, root long")
+        # what fits one task has to be in one, however many partitions the session gives to keyed shuffles
+        dealt = links.repartition(parts, "a", "b") if parts > 1 else links.coalesce(1)
+        found = map_arrow(dealt, find, "node long, root long")
         if parts == 1:
             break
         found = materialize(found)
