@@ -13,13 +13,14 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ledgerforge.plans import (
-    alerts, banking, basics, columns, drift, flows, history, investigation, loading, model, network, peers, quality,
-    reports, sampling, storage, usage,
+    accounts, alerts, balances, banking, basics, casefiles, columns, drift, flows, history, investigation, loading, model,
+    network, peers, quality, rarity, reports, returns, sampling, storage, trail, usage,
 )
 from ledgerforge.streaming import jobs as streaming
+from ledgerforge.streaming import runs
 
-MODULES = [alerts, banking, basics, columns, drift, flows, history, investigation, loading, model, network, peers,
-           quality, reports, sampling, storage, usage, streaming]
+MODULES = [accounts, alerts, balances, banking, basics, casefiles, columns, drift, flows, history, investigation, loading,
+           model, network, peers, quality, rarity, reports, returns, sampling, storage, trail, usage, streaming, runs]
 
 
 def jobs() -> dict:

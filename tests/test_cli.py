@@ -4,7 +4,7 @@ from tests.support import data_dir
 
 def test_every_job_is_reachable():
     names = cli.jobs()
-    for job in ("dataset_summary", "related_transactions", "gen_dataset", "streaming_case_counts", "merge_transactions"):
+    for job in ("dataset_summary", "related_transactions", "gen_dataset", "streaming_case_counts", "merge_transactions", "reported_money_trail", "case_files"):
         assert job in names
 
 
