@@ -86,14 +86,14 @@ def run_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprint.compare_edited(read(spark, root, "documents"))
 
 
-#: The share of words that each language shall have in the training mix.
+#: The share of tokens that each language shall have in the training mix.
 LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
 def run_mixing(spark: SparkSession, root: str) -> DataFrame:
     """How often to use each document so that the languages reach their shares of the mix."""
-    documents = read(spark, root, "documents")
-    return mixing.document_rates(documents, mixing.fit_mix(documents, LANGUAGE_SHARES))
+    known = mixing.profile(read(spark, root, "documents"), word_tokenizer())
+    return mixing.document_rates(known, mixing.fit_mix(known, LANGUAGE_SHARES))
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

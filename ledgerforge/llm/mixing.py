@@ -2,17 +2,23 @@
 
 Labelled rows teach a classifier the domains, and every document then belongs
 to each domain with a probability. The rates are non-negative and make the
-expected words per domain match the targets in the least-squares sense.
+expected tokens per domain match the targets in the least-squares sense.
 Projected gradient descent finds them: each step sums, over all documents,
-the words that the current rates give each domain, and every rate moves
-against the error of its document's domains, never below the least rate.
-
-A rate depends on its document's probabilities and the errors of the steps so
-far alone. So a step is one aggregation over a narrow table, the errors are
-all that travels, and no rate is ever stored.
-
-Null and empty texts belong to the domains by the classifier's intercept. With
-no labelled row, or none with a target, every rate is 1.
+the tokens that the current rates give each domain, and every rate moves
+against the error of its document's domains, never below the least rate. Steps
+carry on some of the last one's movement, as shares at the edge of what the
+documents can reach would take hundreds of steps otherwise.
+
+Texts are read once, for their token numbers and probabilities. A rate
+depends on its document's probabilities and the errors of the steps so far
+alone. So a step is one aggregation over that narrow table, the errors are all
+that travels, and no rate is ever stored.
+
+Null and empty texts have no tokens and belong to the domains by the
+classifier's intercept. Very long texts count whole. Repeated rows count each,
+and equal texts have equal rates. An empty table has no rates. With no
+labelled row, or none with a target, every rate is 1. Other columns of the
+documents may have any name.
 """
 
 from __future__ import annotations
@@ -24,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.linear import Grams, fit_logistic, share_scores, softmax, training_rows
-from ledgerforge.llm.tables import bounded_sample, map_arrow
-from ledgerforge.llm.text import Texts, slices, texts_of, words_of
-from ledgerforge.operators.joins import materialize
+from ledgerforge.llm.tables import bounded_sample, map_arrow, stored
+from ledgerforge.llm.text import Texts, slices, texts_of
+from ledgerforge.llm.vocabulary import worker_ids
 
 
 class DomainModel(NamedTuple):
@@ -38,6 +44,13 @@ class DomainModel(NamedTuple):
         return softmax(share_scores(texts, self.grams, self.weights)) if self.domains else np.ones((len(texts.at) - 1, 1))
 
 
+class Profile(NamedTuple):
+    """``rows`` holds doc_id, n_tokens and chances (one per domain of the model) of every document."""
+
+    model: DomainModel
+    rows: DataFrame
+
+
 class Mix(NamedTuple):
     """``errors`` has one line per step; the rates follow from it."""
 
@@ -45,11 +58,13 @@ class Mix(NamedTuple):
     errors: np.ndarray
     least: float
 
-    def rates(self, chances: np.ndarray) -> np.ndarray:
-        rate = np.full(len(chances), max(1.0, self.least))
-        for error in self.errors:
-            rate = np.maximum(rate - chances @ error, self.least)
-        return rate
+    def rates(self, chances: np.ndarray, ahead: bool = False) -> np.ndarray:
+        """The rates after all steps, or the point ``ahead`` of them where the next step measures its error."""
+        rate = point = np.full(len(chances), max(1.0, self.least))
+        for step, error in enumerate(self.errors):
+            last, rate = rate, np.maximum(point - chances @ error, self.least)
+            point = rate + step / (step + 3) * (rate - last)
+        return point if ahead else rate
 
 
 def fit_domains(documents: DataFrame, label: str, most: int = 800, grams: Grams = Grams(3, 0, 14)) -> DomainModel:
@@ -61,36 +76,50 @@ def fit_domains(documents: DataFrame, label: str, most: int = 800, grams: Grams
     return DomainModel(grams, domains, fit_logistic(rows, wanted, grams.columns, softmax, passes=8).astype(np.float32))
 
 
-def fit_mix(documents: DataFrame, targets: dict[str, float], label: str = "lang", least: float = 0.0, steps: int = 25, close: float = 1e-3) -> Mix:
-    """Rates for ``targets``, the share of words that each domain shall have.
+def profile(documents: DataFrame, tokenizer: str, label: str = "lang") -> Profile:
+    """The tokens of every document, and its chance of belonging to each value of ``label``."""
+    model = fit_domains(documents, label)
+
+    def measure(batches):
+        ids = worker_ids(tokenizer)
+        for batch in slices(batches):
+            texts = texts_of(batch.column("text"))
+            data, at = texts.data.tobytes(), texts.at.tolist()
+            found = ids.of([data[lo:hi] for lo, hi in zip(at[:-1], at[1:], strict=True)])
+            chances = model.chances(texts_of(batch.column("text"), fold=True))
+            yield {"doc_id": batch.column("doc_id"), "n_tokens": [len(x) // 4 for x in found], "chances": chances.tolist()}
+
+    rows = map_arrow(documents.select("doc_id", "text"), measure, "doc_id long, n_tokens long, chances array<double>")
+    return Profile(model, stored(rows, "mix-profile"))
+
 
-    With ``least`` 0 the mix has as many words as the documents. With a larger
+def _chances(batch) -> np.ndarray:
+    return np.stack(batch.column("chances").to_numpy(zero_copy_only=False))
+
+
+def fit_mix(known: Profile, targets: dict[str, float], least: float = 0.0, steps: int = 25, close: float = 1e-3) -> Mix:
+    """Rates for ``targets``, the share of tokens that each domain shall have.
+
+    With ``least`` 0 the mix has as many tokens as the documents. With a larger
     one it has as many as it takes to use every document at least so often.
     """
-    model = fit_domains(documents, label)
+    model = known.model
     wanted = np.array([max(0.0, targets.get(domain, 0.0)) for domain in model.domains])
     if not wanted.sum():
         return Mix(model, np.zeros((0, max(1, len(wanted)))), least)
 
-    def profile(batches):
-        for batch in slices(batches):
-            texts = texts_of(batch.column("text"), fold=True)
-            yield {"words": np.diff(words_of(texts).at), "chances": model.chances(texts).tolist()}
-
-    known = materialize(map_arrow(documents.select("text"), profile, "words long, chances array<double>"))
-
     def totals(mix: Mix) -> np.ndarray:
         def add(batches):
             for batch in batches:
                 if batch.num_rows:
-                    chances = np.stack(batch.column("chances").to_numpy(zero_copy_only=False))
-                    used = batch.column("words").to_numpy() * mix.rates(chances)
-                    yield {"domain": range(len(wanted)), "words": used @ chances}
+                    chances = _chances(batch)
+                    used = batch.column("n_tokens").to_numpy() * mix.rates(chances, ahead=True)
+                    yield {"domain": range(len(wanted)), "tokens": used @ chances}
 
-        sums = map_arrow(known, add, "domain int, words double").groupBy("domain").agg(F.sum("words")).collect()
+        sums = map_arrow(known.rows, add, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
         found = np.zeros(len(wanted))
-        for domain, words in sums:
-            found[domain] = words
+        for domain, tokens in sums:
+            found[domain] = tokens
         return found
 
     mix = Mix(model, np.zeros((0, len(wanted))), least)
@@ -99,26 +128,26 @@ def fit_mix(documents: DataFrame, targets: dict[str, float], label: str = "lang"
     whole = natural.sum() if not least else least * (natural[share > 0] / share[share > 0]).max()
     for _ in range(steps):
         error = (totals(mix) - share * whole) / np.maximum(natural, 1)
+        mix = mix._replace(errors=np.vstack([mix.errors, error]))
         if np.abs(error * natural).max() <= close * whole:
             break
-        mix = mix._replace(errors=np.vstack([mix.errors, error]))
     return mix
 
 
-def document_rates(documents: DataFrame, mix: Mix) -> DataFrame:
-    """doc_id, n_words, the most likely domain with its chance, and the rate of every row."""
+def document_rates(known: Profile, mix: Mix) -> DataFrame:
+    """doc_id, n_tokens, the most likely domain with its chance, and the rate of every row."""
 
     def rate(batches):
-        for batch in slices(batches):
-            texts = texts_of(batch.column("text"), fold=True)
-            chances = mix.model.chances(texts)
-            yield {
-                "doc_id": batch.column("doc_id"), "n_words": np.diff(words_of(texts).at),
-                "domain": [(mix.model.domains or [None])[k] for k in chances.argmax(axis=1)], "chance": chances.max(axis=1),
-                "rate": mix.rates(chances),
-            }
-
-    rated = map_arrow(documents.select("doc_id", "text"), rate, "doc_id long, n_words long, domain string, chance double, rate double")
+        for batch in batches:
+            if batch.num_rows:
+                chances = _chances(batch)
+                yield {
+                    "doc_id": batch.column("doc_id"), "n_tokens": batch.column("n_tokens"),
+                    "domain": [(mix.model.domains or [None])[k] for k in chances.argmax(axis=1)], "chance": chances.max(axis=1),
+                    "rate": mix.rates(chances),
+                }
+
+    rated = map_arrow(known.rows, rate, "doc_id long, n_tokens long, domain string, chance double, rate double")
     return rated.withColumn("copies", _copies(F.col("rate")))
 
 

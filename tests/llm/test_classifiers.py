@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from ledgerforge.llm import language, mixing, quality, rules
 from ledgerforge.llm.tables import read, remainder
+from ledgerforge.llm.vocabulary import word_tokenizer
 from tests.support import data_dir
 
 
@@ -62,17 +64,44 @@ def test_rules_keep_good_and_drop_poor_documents(stored):
     assert judged.where("quality = 0 and kept").count() <= 2
 
 
-def test_mix_reaches_its_shares_and_can_keep_everything(stored):
+SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+
+
+def test_mix_reaches_its_token_shares_and_can_keep_everything(stored):
     documents, _ = stored
-    shares = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
-    rated = mixing.document_rates(documents, mixing.fit_mix(documents, shares)).toPandas()
-    used = (rated["n_words"] * rated["rate"]).groupby(rated["domain"]).sum()
-    assert all(abs(used[k] / used.sum() - share) < 0.02 for k, share in shares.items())
-    whole = mixing.mixed(documents, mixing.fit_mix(documents, shares, least=1.0))
+    known = mixing.profile(documents, word_tokenizer())
+    rated = mixing.document_rates(known, mixing.fit_mix(known, SHARES)).toPandas()
+    library = Tokenizer.from_file(word_tokenizer())
+    sizes = {r.doc_id: len(library.encode(r.text or "", add_special_tokens=False).ids) for r in documents.select("doc_id", "text").collect()}
+    assert dict(zip(rated["doc_id"], rated["n_tokens"], strict=True)) == sizes
+    used = (rated["n_tokens"] * rated["rate"]).groupby(rated["domain"]).sum()
+    assert all(abs(used[k] / used.sum() - share) < 0.02 for k, share in SHARES.items())
+    whole = mixing.mixed(documents, mixing.fit_mix(known, SHARES, least=1.0))
     assert whole.columns == documents.columns
     assert whole.select("doc_id").distinct().count() == documents.count()
 
 
+@pytest.mark.parametrize("share", [0.3, 0.5, 0.95])
+def test_rates_solve_the_least_squares_problem(spark, share):
+    """Against a dense solver, one rate at a time. No document is surely of domain a, so a share of 0.95 is out of reach."""
+    draw = np.random.default_rng(5)
+    chance, tokens = draw.uniform(0.05, 0.8, 40), draw.integers(0, 900, 40)
+    chances = np.stack([chance, 1 - chance], axis=1)
+    rows = spark.createDataFrame([(i, int(n), c.tolist()) for i, (n, c) in enumerate(zip(tokens, chances, strict=True))], "doc_id long, n_tokens long, chances array<double>")
+    known = mixing.Profile(mixing.DomainModel(None, ["a", "b"], None), rows)
+    rated = {r.doc_id: r.rate for r in mixing.document_rates(known, mixing.fit_mix(known, {"a": share, "b": 1 - share}, steps=60)).collect()}
+    per_domain = (tokens[:, None] * chances).T
+    natural = per_domain.sum(axis=1)
+    weighted, wanted = per_domain / np.sqrt(natural)[:, None], np.array([share, 1 - share]) * tokens.sum() / np.sqrt(natural)
+    exact = np.ones(40)
+    for _ in range(3000):
+        for i in np.flatnonzero(tokens):
+            column = weighted[:, i]
+            exact[i] = max(0.0, exact[i] - column @ (weighted @ exact - wanted) / (column @ column))
+    found = per_domain @ np.array([rated[i] for i in range(40)])
+    assert min(rated.values()) >= 0 and np.abs(found - per_domain @ exact).max() < 0.02 * tokens.sum()
+
+
 def test_odd_rows_and_missing_labels(spark, table, odd_rows):
     none = spark.createDataFrame([], "doc_id long, quality int")
     for rows in (odd_rows, []):
@@ -82,4 +111,5 @@ def test_odd_rows_and_missing_labels(spark, table, odd_rows):
         assert len(scores) == n and all(r.score == 0.5 for r in scores)
         assert rules.judge(documents, rules.fit_rules(documents, none)).count() == n
         assert {r.lang_pred for r in language.identify(documents, language.fit_languages(documents)).collect()} <= {"und"}
-        assert {r.rate for r in mixing.document_rates(documents, mixing.fit_mix(documents, {"en": 1.0})).collect()} <= {1.0}
+        known = mixing.profile(documents, word_tokenizer())
+        assert [r.rate for r in mixing.document_rates(known, mixing.fit_mix(known, {"en": 1.0})).collect()] == [1.0] * n
