@@ -35,7 +35,7 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, and those of scarce languages more often."""
-    return mixing.mixed(docs, mixing.fit_mix(docs, LANGUAGE_SHARES, least=1.0))
+    return mixing.mixed(docs, mixing.fit_mix(mixing.profile(docs, word_tokenizer()), LANGUAGE_SHARES, least=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
