@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerforge.llm.linear import Grams, fit_logistic, share_scores, softmax, training_rows
 from ledgerforge.llm.tables import bounded_sample, map_arrow, stored
 from ledgerforge.llm.text import Texts, slices, texts_of
-from ledgerforge.llm.vocabulary import worker_ids
+from ledgerforge.llm.vocabulary import WORDS_KEPT, worker_ids
 
 
 class DomainModel(NamedTuple):
@@ -76,13 +76,13 @@ def fit_domains(documents: DataFrame, label: str, most: int = 800, grams: Grams
     return DomainModel(grams, domains, fit_logistic(rows, wanted, grams.columns, softmax, passes=8).astype(np.float32))
 
 
-def profile(documents: DataFrame, tokenizer: str, label: str = "lang") -> Profile:
+def profile(documents: DataFrame, tokenizer: str, label: str = "lang", words_kept: int = WORDS_KEPT) -> Profile:
     """The tokens of every document, and its chance of belonging to each value of ``label``."""
     model = fit_domains(documents, label)
 
     def measure(batches):
-        ids = worker_ids(tokenizer)
-        for batch in slices(batches):
+        ids = worker_ids(tokenizer, words_kept)
+        for batch in slices(batches, most_bytes=250_000):
             texts = texts_of(batch.column("text"))
             data, at = texts.data.tobytes(), texts.at.tolist()
             found = ids.of([data[lo:hi] for lo, hi in zip(at[:-1], at[1:], strict=True)])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.llm.tables import map_arrow, stored
 from ledgerforge.llm.text import slices
-from ledgerforge.llm.vocabulary import worker_ids
+from ledgerforge.llm.vocabulary import WORDS_KEPT, worker_ids
 from ledgerforge.operators.joins import materialize
 
 
@@ -38,11 +38,11 @@ class Room(NamedTuple):
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, length: int, end_id: int = 1) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, length: int, end_id: int = 1, words_kept: int = WORDS_KEPT) -> DataFrame:
     """One row per piece of at most ``length`` ids: doc_id, piece, start, length, ids."""
 
     def cut(batches):
-        encode = worker_ids(tokenizer)
+        encode = worker_ids(tokenizer, words_kept)
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             found = [ids + end for ids in encode.of([(text or "").encode() for text in batch.column("text").to_pylist()])]
@@ -101,11 +101,12 @@ def pack(pieces: DataFrame, room: Room = Room(), lot: int = 20_000) -> DataFrame
     return dealt.groupBy("lot").applyInPandas(place, f"{columns}, sequence_id long, offset long")
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, room: Room = Room()) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str, room: Room = Room(), words_kept: int = WORDS_KEPT) -> DataFrame:
     """The pieces of all documents with their token ids and places: doc_id, piece, start, length, ids, sequence_id, offset.
 
     The ids of a sequence are those of its pieces by offset. Only lengths are packed; the ids, stored once, are joined to
     the places by row, since a document may occur more than once.
     """
-    pieces = stored(token_pieces(documents, tokenizer, room.tokens).withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    cut = token_pieces(documents, tokenizer, room.tokens, words_kept=words_kept)
+    pieces = stored(cut.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
     return pieces.join(pack(pieces.select("row", "length"), room).drop("length"), "row").drop("row")

@@ -17,6 +17,8 @@ import numpy as np
 #: Texts of these characters are split into the tokenizer's own pre-tokens here: blanks, ASCII without "<", which begins special
 #: tokens, and the accented letters up to U+017F. No Unicode version or normal form changes them.
 PLAIN = re.compile("[\t-\r !-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]*")
+#: Words and pre-tokens a worker keeps in memory with their ids, some 300 bytes each. Fewer cost time, as words are encoded again.
+WORDS_KEPT = 1_000_000
 LETTERS = "a-z\u00df-\u00f6\u00f8-\u017f"
 PRE_TOKEN = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9\t-\r ]+")
 
@@ -51,7 +53,7 @@ def units(text: bytes) -> list[str]:
 class WordIds(dict):
     """Maps a pre-token or word to its token ids as little-endian 32-bit numbers (bytes)."""
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = WORDS_KEPT):
         """``most``: entries kept in memory at a time."""
         super().__init__()
         self.tokenizer, self.most = worker_tokenizer(path), most
@@ -87,6 +89,6 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def worker_ids(path: str) -> WordIds:
+def worker_ids(path: str, most: int = WORDS_KEPT) -> WordIds:
     """One per Python worker, so that later tasks find the words of earlier ones."""
-    return WordIds(path)
+    return WordIds(path, most)
