@@ -18,6 +18,10 @@ from ledgerforge.llm.vocabulary import word_tokenizer
 from ledgerforge.session import fresh_folder
 
 
+#: Words whose token ids a worker keeps. Workers still hold memory of the stages before, so these are fewer than when packing alone.
+WORDS_KEPT = 250_000
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return rules.accepted(docs, rules.fit_rules(docs, read(spark, sf_dir, "labels")))
@@ -35,12 +39,13 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, and those of scarce languages more often."""
-    return mixing.mixed(docs, mixing.fit_mix(mixing.profile(docs, word_tokenizer()), LANGUAGE_SHARES, least=1.0))
+    known = mixing.profile(docs, word_tokenizer(), words_kept=WORDS_KEPT)
+    return mixing.mixed(docs, mixing.fit_mix(known, LANGUAGE_SHARES, least=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each piece of each document, and where it lies in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, word_tokenizer())
+    return packing.pack_documents(docs, word_tokenizer(), words_kept=WORDS_KEPT)
 
 
 STAGES = [
