@@ -1,138 +1,36 @@
-"""Upserting delivered transaction batches into a persistent, versioned, partitioned table.
+"""Upserting delivered batches into a stored table by key.
 
-Layout under the table folder::
+A merge appends the batch with the time of the merge, and readers take the
+row of each key that was merged last. Stored files are never changed or
+removed. So a merge may run again, also after it stopped halfway: its rows are
+then stored more than once and still read once. Keys stored once, nearly all,
+are read without a shuffle of whole rows.
 
-    v=000001/data/_dir=<part>/part-*.parquet   rows of the partitions this version rewrote
-    v=000001/manifest/                         (part, version) for every live partition
-
-A version exists once Spark's job commit has written the ``_SUCCESS`` marker
-of its manifest; readers take the newest such version and read each live
-partition from the version that last wrote it, one folder per version with
-partition pruning on ``_dir``. A merge rewrites only the partitions the batch
-touches: rows there whose key the batch does not carry are kept, and the
-batch (one row per key) is added. Delivered batches are time-local, so
-partitioning by event day keeps a merge's rewrite close to the batch's own
-size instead of the table's.
-
-Partition values must be a function of the key (copies of one transaction
-share their day). With ``verify_moves`` a key-only scan of the untouched
-partitions finds keys that changed partition and rewrites those partitions
-too, so the result stays exact even then.
-
-An interrupted merge leaves only folders no manifest lists; rerunning the
-same batch yields the same rows. Nothing is ever deleted.
+To drop what later merges replaced, write ``read_merged`` to a new folder and
+merge into that one from then on.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerforge.operators.joins import broadcast_counted
 from ledgerforge.operators.quality import split_repeated
-from ledgerforge.sources.paths import exists, list_dirs
-
-PREFIX = "v="
-PART = "_part"
-DIR = "_dir"
-
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    names = list_dirs(spark, table)
-    return sorted(int(n[len(PREFIX):]) for n in names if n.startswith(PREFIX) and n[len(PREFIX):].isdigit())
-
 
-def _vdir(table: str, v: int) -> str:
-    return f"{table}/{PREFIX}{v:06d}"
+MERGED_AT = "_merged_at"
 
 
-def committed_version(spark: SparkSession, table: str) -> int | None:
-    """Newest version whose manifest was committed, or None for an empty table."""
-    done = [v for v in _versions(spark, table) if exists(spark, f"{_vdir(table, v)}/manifest/_SUCCESS")]
-    return done[-1] if done else None
+def merge_batch(batch: DataFrame, table: str, key: str) -> None:
+    """Adds the rows of ``batch`` to the Parquet folder ``table``; they replace stored rows with their key.
 
-
-def _manifest(spark: SparkSession, table: str) -> dict[str, int]:
-    """Live partition -> version holding it; bounded by the number of partitions (days)."""
-    v = committed_version(spark, table)
-    if v is None:
-        return {}
-    return {r["part"]: r["version"] for r in spark.read.parquet(f"{_vdir(table, v)}/manifest").collect()}
-
-
-def _read_parts(spark: SparkSession, table: str, parts: dict[str, int], schema: T.StructType | None = None) -> DataFrame | None:
-    """Rows of the given partitions, each read from its version's folder with partition pruning.
-
-    ``schema`` (the stored columns) spares a schema-inference pass over the folders.
+    Rows without a key are left out. Of several rows with one key in a batch the greatest counts.
     """
-    by_version: dict[int, list[str]] = {}
-    for part, v in parts.items():
-        by_version.setdefault(v, []).append(part)
-    frames = []
-    for v, names in sorted(by_version.items()):
-        path = f"{_vdir(table, v)}/data"
-        stored = schema if schema is not None else spark.read.parquet(path).schema
-        full = T.StructType([f for f in stored if f.name != DIR] + [T.StructField(DIR, T.StringType())])
-        frames.append(spark.read.schema(full).parquet(path).where(F.col(DIR).isin(names)).drop(DIR))
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def read_current(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The table as of its newest committed version, without the partition column."""
-    rows = _read_parts(spark, table, _manifest(spark, table), schema)
-    return None if rows is None else rows.drop(PART)
-
-
-def latest_per_key(batch: DataFrame, key: str) -> DataFrame:
-    """One row per key; among copies the greatest row wins, so the choice is deterministic."""
-    cols = batch.columns
-    single, repeated = split_repeated(batch, key)
-    picked = repeated.groupBy(key).agg(F.max(F.struct(*cols)).alias("r")).select("r.*")
-    return single.select(*cols).unionByName(picked.select(*cols))
+    batch.where(F.col(key).isNotNull()).withColumn(MERGED_AT, F.current_timestamp()).write.mode("append").parquet(table)
 
 
-def merge_batch(
-    spark: SparkSession, table: str, batch: DataFrame, key: str, partition: Column | None = None,
-    verify_moves: bool = True,
-) -> DataFrame:
-    """Upserts ``batch`` into ``table`` by ``key`` and returns the committed result."""
-    cols = batch.columns
-    part_of = partition if partition is not None else F.lit("all")
-    incoming = latest_per_key(batch.where(F.col(key).isNotNull()), key).withColumn(PART, part_of.cast("string"))
-    stored = incoming.schema
-    current = _manifest(spark, table)
-    # the batch's own partitions: a bounded set, at most one value per day the batch covers
-    touched = {r[PART] for r in incoming.select(PART).distinct().collect()}
-    if verify_moves:
-        rows = _read_parts(spark, table, {p: v for p, v in current.items() if p not in touched}, stored)
-        if rows is not None:
-            keys, _ = broadcast_counted(incoming.select(key))
-            moved = rows.select(key, PART).join(keys, key, "left_semi").select(PART).distinct()
-            touched |= {r[PART] for r in moved.collect()}
-    old = _read_parts(spark, table, {p: current[p] for p in touched if p in current}, stored)
-    if old is None:
-        rewritten = incoming
-    else:
-        kept = old.select(*cols, PART).join(incoming.select(key), key, "left_anti")
-        rewritten = kept.unionByName(incoming.select(*cols, PART))
-    taken = _versions(spark, table)
-    version = taken[-1] + 1 if taken else 1
-    target = _vdir(table, version)
-    (
-        rewritten.withColumn(DIR, F.col(PART)).hint("rebalance", DIR)  # a large day is split
-        .write.mode("errorifexists").partitionBy(DIR).parquet(f"{target}/data")
-    )
-    written = {unquote(n[len(DIR) + 1:]) for n in list_dirs(spark, f"{target}/data") if n.startswith(DIR + "=")}
-    live = {p: v for p, v in current.items() if p not in touched}
-    live.update({p: version for p in written})
-    manifest = spark.createDataFrame(sorted(live.items()), "part string, version int")
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{target}/manifest")
-    return read_current(spark, table, stored)
+def read_merged(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """One row per key: the one merged last, with the columns of the batches."""
+    single, repeated = split_repeated(spark.read.parquet(table), key)
+    columns = [c for c in single.columns if c not in (key, MERGED_AT)]
+    latest = repeated.groupBy(key).agg(F.max(F.struct(MERGED_AT, *columns)).alias("row")).select(key, "row.*")
+    return single.unionByName(latest).drop(MERGED_AT)

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from ledgerforge.functions.text import iso_date
 from ledgerforge.operators import quality as qa
-from ledgerforge.operators.merge import merge_batch
+from ledgerforge.operators.merge import merge_batch, read_merged
 from ledgerforge.plans import sqltext as q
 from ledgerforge.schemas import TRX_COLUMNS
 from ledgerforge.session import fresh_folder
@@ -100,13 +97,9 @@ def run_merge_transactions(spark, root):
     """Merges the delivered trx batch into a new table twice; the rerun leaves the same rows."""
     table = fresh_folder(spark, "trx-merged")
     batch = read_table(spark, root, "trx")
-    merge_batch(spark, table, batch, "trx_id", trx_day())
-    return merge_batch(spark, table, batch, "trx_id", trx_day())
-
-
-def trx_day():
-    """Partition of a transaction in the merged table: its day, or 'none' when the date is unreadable."""
-    return F.coalesce(iso_date("trx_date").cast("string"), F.lit("none"))
+    merge_batch(batch, table, "trx_id")
+    merge_batch(batch, table, "trx_id")
+    return read_merged(spark, table, "trx_id").select(*TRX_COLUMNS)
 
 
 MERGE_TRANSACTIONS_SQL = DEDUP_TRANSACTIONS_SQL

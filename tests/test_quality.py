@@ -3,6 +3,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from ledgerforge.operators import quality as qa
+from ledgerforge.operators.merge import merge_batch, read_merged
 from ledgerforge.plans import quality as ql
 from tests.support import assert_same, data_dir
 
@@ -37,21 +38,16 @@ def test_merge_matches_dedup(spark, folder):
     assert_same(ql.run_merge_transactions(spark, root), ql.MERGE_TRANSACTIONS_SQL, root)
 
 
-def test_merge_upserts_and_ignores_uncommitted(spark, tmp_path):
-    from ledgerforge.operators.merge import committed_version, merge_batch
+def test_merge_replaces_rows_and_can_run_again(spark, tmp_path):
+    table = str(tmp_path / "t")
 
-    from pyspark.sql import functions as F
+    def merge(*rows):
+        merge_batch(spark.createDataFrame(rows, "v string, k string, day string"), table, "k")
+        return sorted(map(tuple, read_merged(spark, table, "k").select("k", "v", "day").collect()))
 
-    table = str(tmp_path / "t")
-    part = F.substring("v", 1, 1)
-    a = spark.createDataFrame([("k1", "a1"), ("k2", "b1"), ("k2", "b1"), ("k4", "c1")], "k string, v string")
-    merge_batch(spark, table, a, "k", part)
-    # an interrupted attempt: a version folder without a committed manifest
-    spark.createDataFrame([("k9", "zz")], "k string, v string").write.parquet(table + "/v=000002/data/_dir=z")
-    b = spark.createDataFrame([("k2", "c2"), ("k3", "d1")], "k string, v string")
-    out = merge_batch(spark, table, b, "k", part)
-    # k2 moved from partition b to c: the key-only check rewrites b as well
-    assert sorted(map(tuple, out.collect())) == [("k1", "a1"), ("k2", "c2"), ("k3", "d1"), ("k4", "c1")]
-    assert committed_version(spark, table) == 3
-    again = merge_batch(spark, table, b, "k", part)
-    assert sorted(map(tuple, again.collect())) == [("k1", "a1"), ("k2", "c2"), ("k3", "d1"), ("k4", "c1")]
+    assert merge(("a", "k1", "1"), ("b", "k2", "1"), ("b", "k2", "1"), ("c", "k4", None), ("x", None, "1")) == [("k1", "a", "1"), ("k2", "b", "1"), ("k4", "c", None)]
+    after = [("k1", "a", "1"), ("k2", None, "2"), ("k3", "d", "2"), ("k4", "A", "1")]
+    batch = [(None, "k2", "2"), ("d", "k3", "2"), ("A", "k4", "1")]
+    merge(*batch[:1])  # a merge that stopped after some of its files
+    assert merge(*batch) == after
+    assert merge(*batch) == after
