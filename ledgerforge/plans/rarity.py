@@ -2,17 +2,15 @@
 
 Two transactions are similar when their amounts differ by at most one percent
 and their times by at most 48 hours, so there is no key on which they are
-equal. Amounts fall into cells one percent wide, where a similar one lies in
-the same cell or next to it. Times fall into blocks of seconds to days that
-are summed up beforehand, so an amount that everybody pays is one row per
-block.
+equal. Times fall into blocks of seconds to days. Within a block, amounts are
+counted in ascending order, and a reported transaction reads the count at both
+ends of its band. So pairs of transactions never meet, however many are alike,
+and the work grows with the number of transactions.
 """
 
 from __future__ import annotations
 
-from math import log
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import decimal_text, event_timestamp
@@ -21,6 +19,7 @@ from ledgerforge.operators.joins import broadcast_bounded, materialize
 from ledgerforge.operators.quality import dedup_by_key
 from ledgerforge.plans import sqltext as q
 from ledgerforge.plans.investigation import reported_ids
+from ledgerforge.schemas import AMOUNT
 from ledgerforge.sources.dataset import read_table
 
 HOURS = 48
@@ -39,33 +38,33 @@ def reported_amount_rarity(trx: DataFrame, cases: DataFrame, hours: int = HOURS,
     )
     reported = materialize(paid.join(broadcast_bounded(reported_ids(cases), cases.count()), "trx_id", "left_semi").where("amt > 0"))
 
-    def cell(ratio: float = 1.0) -> Column:
-        return F.floor(F.log(F.col("amt").cast("double") * ratio) / log(1 + percent / 100))
-
-    period = F.explode(period_blocks(F.col("second") - hours * 3600, F.col("second") + hours * 3600 + 1)).alias("b")
-    around = F.explode(blocks_around(F.col("second"))).alias("b")
-    moments = materialize(paid.groupBy("currency", "amt", "second").agg(F.count(F.lit(1)).alias("n")))
-    all_sums = (
-        moments.groupBy("currency", "second").agg(F.sum("n").alias("n")).select("currency", around, "n")
-        .groupBy("currency", "b").agg(F.sum("n").alias("n"))
+    nothing = F.lit(None)
+    payments = paid.select(
+        "currency", F.explode(blocks_around(F.col("second"))).alias("b"), (F.col("amt") * 100).cast("long").alias("cents"),
+        F.lit(0).alias("sign"), nothing.cast("long").alias("second"), nothing.cast(AMOUNT).alias("amt"),
     )
-    near = (
-        reported.select("currency", "second").distinct().select("currency", "second", period)
-        .join(all_sums, ["currency", "b"]).groupBy("currency", "second").agg(F.sum("n").alias("near"))
+    # the amounts up to the upper end of the band, less those below its lower end
+    ends = F.explode(F.array(
+        F.struct(F.floor(F.col("amt") * (100 + percent)).cast("long").alias("cents"), F.lit(1).alias("sign")),
+        F.struct((F.ceil(F.col("amt") * (100 - percent)) - 1).cast("long").alias("cents"), F.lit(-1).alias("sign")),
+    )).alias("end")
+    period = F.explode(period_blocks(F.col("second") - hours * 3600, F.col("second") + hours * 3600 + 1)).alias("b")
+    asked = (
+        reported.select("currency", "second", "amt").distinct().select("*", period).select("*", ends)
+        .select("currency", "b", "end.cents", "end.sign", "second", "amt")
     )
-    amount_sums = moments.where("amt > 0").select("currency", "amt", around, "n").groupBy("currency", "amt", "b").agg(F.sum("n").alias("n"))
-    # the ends of the band are widened a little, as logarithms are rounded; the amounts decide
-    cells = F.explode(F.sequence(cell(1 - percent / 100 - 1e-9), cell(1 + percent / 100 + 1e-9))).alias("cell")
-    own, other = F.col("amt"), F.col("other")
-    similar = (
-        reported.select("currency", "second", "amt").distinct().select("currency", "second", "amt", cells).select("*", period)
-        .join(amount_sums.select("currency", "b", cell().alias("cell"), F.col("amt").alias("other"), "n"), ["currency", "b", "cell"])
-        .where(F.abs(other - own) * 100 <= own * percent)
-        .groupBy("currency", "second", "amt").agg(F.sum("n").alias("similar"))
+    block = Window.partitionBy("currency", "b")
+    is_asked = F.col("sign") != 0
+    number = F.count(F.when(~is_asked, 1))
+    up_to = number.over(block.orderBy("cents", is_asked).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counts = (
+        payments.unionByName(asked).select("currency", "second", "amt", "sign", up_to.alias("up_to"), number.over(block).alias("all"))
+        .where(is_asked).groupBy("currency", "second", "amt")
+        .agg(F.sum(F.when(F.col("sign") == 1, F.col("all"))).alias("near"), F.sum(F.col("sign") * F.col("up_to")).alias("similar"))
     )
-    # each sum holds the transaction itself
+    # each count holds the transaction itself
     near_trx, similar_trx = F.col("near") - 1, F.col("similar") - 1
-    return reported.join(near, ["currency", "second"]).join(similar, ["currency", "second", "amt"]).select(
+    return reported.join(counts, ["currency", "second", "amt"]).select(
         "trx_id", near_trx.alias("near_trx"), similar_trx.alias("similar_trx"),
         F.when(near_trx > 0, similar_trx / near_trx).alias("similar_share"),
     )

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ def test_matches_reference_sql(spark, folder, job, sql):
     assert_same(job(spark, data_dir(folder)), sql, data_dir(folder))
 
 
+def test_rarity_joins_no_periods(spark):
+    """A reported transaction has hundreds of blocks of time, too many to copy to every task or to pair with others."""
+    report = rarity.run_reported_amount_rarity(spark, data_dir("sf0.001"))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan
+    assert not [line for line in plan.splitlines() if "Join" in line and re.search(r"\bb#", line)]
+
+
 def test_active_customers_lie_near_the_exact_numbers(spark):
     root = data_dir("sf0.1")
     exact = {(c, day): n for c, day, n in duck(returns.EXACT_ACTIVE_CUSTOMERS_SQL, root)}
