@@ -2,8 +2,8 @@
 
 A hot customer or account may hold a third of all transactions. The reports
 therefore sum by key, which combines map-side, and count distinct partners in
-two steps. Windows only run over a customer's months, whose number does not
-grow with the data. Every transaction counts once, however often it was
+two steps. Windows only run over months of a customer or days of an account or payer,
+whose number does not grow with the data. Every transaction counts once, however often it was
 delivered.
 """
 
@@ -103,30 +103,34 @@ def customer_monthly_profile(trx: DataFrame) -> DataFrame:
 def funnel_accounts(trx: DataFrame, days: int = FUNNEL_DAYS, customers: int = FUNNEL_CUSTOMERS) -> DataFrame:
     """Accounts that ``customers`` or more different customers pay into within ``days`` days, with the peak.
 
-    Each payer's day counts towards the ``days`` periods that hold it, so a
-    busy account's periods are summed in parallel.
+    A payer counts from the day of a payment until ``days`` days later, or
+    until the payer's next one if that comes first. So an account's payers are
+    a running sum of those who come and go, over its days instead of its payments.
     """
     t = dedup_by_key(
         trx.select("trx_id", "cust_id", "account_id", "target_account_id", "trx_amt", "trx_date"), "trx_id"
     ).where(F.col("cust_id").isNotNull() & iso_date("trx_date").isNotNull())
-    paid = materialize(
+    paid = (
         t.select("cust_id", iso_date("trx_date").alias("day"), _amount().alias("amt"), F.explode(_other_accounts()).alias("account_id"))
         .groupBy("account_id", "cust_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amt"))
     )
-    popular = (
-        paid.groupBy("account_id", "cust_id").agg(F.lit(1).alias("one"))
-        .groupBy("account_id").count().where(F.col("count") >= customers)
+    payer = Window.partitionBy("account_id", "cust_id").orderBy("day")
+    until = F.least(F.date_add("day", days), F.lead("day").over(payer))
+    comes = F.struct("day", F.lit(1).alias("payers"), "n", "amt")
+    goes = F.struct(F.col("until").alias("day"), F.lit(-1).alias("payers"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("decimal(38,2)").alias("amt"))
+    daily = (
+        paid.withColumn("until", until).select("account_id", F.explode(F.array(comes, goes)).alias("change")).select("account_id", "change.*")
+        .groupBy("account_id", "day").agg(*[F.sum(c).alias(c) for c in ("payers", "n", "amt")])
+        .withColumn("number", F.unix_date("day"))
     )
-    periods = (
-        paid.join(popular, "account_id", "left_semi")
-        .withColumn("last_day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
-        .groupBy("account_id", "last_day", "cust_id").agg(F.sum("n").alias("n"), F.sum("amt").alias("amt"))
-        .groupBy("account_id", "last_day").agg(F.count(F.lit(1)).alias("payers"), F.sum("n").alias("n"), F.sum("amt").alias("amt"))
-        .where(F.col("payers") >= customers)
-    )
-    peak = F.min(F.struct((-F.col("payers")).alias("fewer"), "last_day", "n", "amt")).alias("p")
+    account = Window.partitionBy("account_id").orderBy("number")
+    period = account.rangeBetween(1 - days, Window.currentRow)
+    periods = daily.select(
+        "account_id", "day", F.sum("payers").over(account).alias("payers"), F.sum("n").over(period).alias("n"), F.sum("amt").over(period).alias("amt"),
+    ).where(F.col("payers") >= customers)
+    peak = F.min(F.struct((-F.col("payers")).alias("fewer"), "day", "n", "amt")).alias("p")
     return periods.groupBy("account_id").agg(peak).select(
-        "account_id", (-F.col("p.fewer")).alias("payers"), F.col("p.last_day").alias("peak_day"),
+        "account_id", (-F.col("p.fewer")).alias("payers"), F.col("p.day").alias("peak_day"),
         F.col("p.n").cast("long").alias("peak_trx"), F.col("p.amt").cast(TOTAL).alias("peak_amt"),
     )
 

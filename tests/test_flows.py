@@ -32,6 +32,16 @@ def test_funnel_on_made_up_rows(spark):
     assert got == [("f", "3", "2016-05-07", "3", "30.01")]
 
 
+def test_funnel_payments_are_not_repeated_per_day(spark):
+    """A payment is one row that comes and one that goes, however long the period is."""
+    columns = "trx_id string, cust_id string, account_id string, target_account_id string, trx_amt string, trx_date string"
+    # made-up payments: four customers, of whom one pays again within the period
+    rows = [(f"t{n}", f"c{n % 4}", "a", "f", "1", f"2016-05-{1 + 3 * n:02}") for n in range(5)]
+    report = fl.funnel_accounts(spark.createDataFrame(rows, columns), days=9)
+    assert "sequence(" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(map(str, r)) for r in report.collect()] == [("f", "3", "2016-05-07", "3", "3.00")]
+
+
 def test_chains_on_made_up_rows(spark):
     # made-up transfers: a to b, on to c exactly 72 hours later, and from c one second too late
     rows = [
