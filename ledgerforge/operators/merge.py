@@ -1,10 +1,10 @@
 """Upserting delivered batches into a stored table by key.
 
-A merge appends the batch with the time of the merge, and readers take the
-row of each key that was merged last. Stored files are never changed or
-removed. So a merge may run again, also after it stopped halfway: its rows are
-then stored more than once and still read once. Keys stored once, nearly all,
-are read without a shuffle of whole rows.
+A merge appends the rows that are new or changed, with the time of the merge,
+and readers take the row of each key that was merged last. Stored files are
+never changed or removed. So a merge may run again, also after it stopped
+halfway: it then only adds what is missing. Keys stored once, nearly all, are
+read without a shuffle of whole rows.
 
 To drop what later merges replaced, write ``read_merged`` to a new folder and
 merge into that one from then on.
@@ -12,25 +12,47 @@ merge into that one from then on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ledgerforge.operators.quality import split_repeated
+from ledgerforge.sources.paths import exists
 
 MERGED_AT = "_merged_at"
 
 
+def _last_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One row per key: the greatest by ``order``, then by the other columns."""
+    single, repeated = split_repeated(df, key)
+    columns = [*order, *[c for c in single.columns if c not in (key, *order)]]
+    last = repeated.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
+    return single.unionByName(last)
+
+
+def _digests(columns: list[str]) -> list[Column]:
+    """128 bits that tell rows apart; hashes skip nulls, so these are hashed as flags of their own."""
+    values = [*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(*values).alias("_digest"), F.xxhash64(F.lit("second"), *values).alias("_digest2")]
+
+
 def merge_batch(batch: DataFrame, table: str, key: str) -> None:
     """Adds the rows of ``batch`` to the Parquet folder ``table``; they replace stored rows with their key.
 
     Rows without a key are left out. Of several rows with one key in a batch the greatest counts.
+    Rows that the table already holds as they are aren't stored again.
     """
-    batch.where(F.col(key).isNotNull()).withColumn(MERGED_AT, F.current_timestamp()).write.mode("append").parquet(table)
+    spark = batch.sparkSession
+    rows = _last_rows(batch.where(F.col(key).isNotNull()), key, []).select(*batch.columns)
+    if exists(spark, table):
+        same = [key, "_digest", "_digest2"]
+        schema = StructType([*batch.schema.fields, StructField(MERGED_AT, TimestampType())])
+        digests = _digests(batch.columns)
+        stored = _last_rows(spark.read.schema(schema).parquet(table).select(key, MERGED_AT, *digests), key, [MERGED_AT])
+        rows = rows.select("*", *digests).join(stored.select(*same), same, "left_anti").select(*batch.columns)
+    rows.withColumn(MERGED_AT, F.current_timestamp()).write.mode("append").parquet(table)
 
 
 def read_merged(spark: SparkSession, table: str, key: str) -> DataFrame:
     """One row per key: the one merged last, with the columns of the batches."""
-    single, repeated = split_repeated(spark.read.parquet(table), key)
-    columns = [c for c in single.columns if c not in (key, MERGED_AT)]
-    latest = repeated.groupBy(key).agg(F.max(F.struct(MERGED_AT, *columns)).alias("row")).select(key, "row.*")
-    return single.unionByName(latest).drop(MERGED_AT)
+    return _last_rows(spark.read.parquet(table), key, [MERGED_AT]).drop(MERGED_AT)

@@ -51,3 +51,14 @@ def test_merge_replaces_rows_and_can_run_again(spark, tmp_path):
     merge(*batch[:1])  # a merge that stopped after some of its files
     assert merge(*batch) == after
     assert merge(*batch) == after
+
+
+def test_merging_again_stores_nothing(spark, tmp_path):
+    table = str(tmp_path / "t")
+    batch = spark.createDataFrame([("k1", None, "a"), ("k1", "a", None), ("k2", None, "a"), ("k2", None, "a")], "k string, v string, w string")
+    for _ in range(2):
+        merge_batch(batch, table, "k")
+        assert spark.read.parquet(table).count() == 2
+    merge_batch(spark.createDataFrame([("k2", "a", None)], batch.schema), table, "k")
+    merge_batch(batch, table, "k")
+    assert sorted(map(tuple, read_merged(spark, table, "k").select("k", "v", "w").collect())) == [("k1", "a", None), ("k2", None, "a")]
