@@ -5,7 +5,7 @@ given time after the one before. Two reports follow from it: bursts of a
 customer, parted by some quiet hours, and dormant accounts, whose runs are
 parted by half a year.
 
-The state holds one entry per run, not per transaction. A late row can extend
+The state holds runs, not transactions, and those of many keys together. A late row can extend
 a run, join two, or start one in between; each change is written to the epoch
 log as it happens, and a run that is no longer there as one of zero
 transactions. So the log's newest entries are the result at any time.
@@ -14,6 +14,8 @@ Transaction ids are kept in the state store to skip redelivered copies.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,9 @@ from ledgerforge.streaming.io import epoch_writer, latest, read_epochs, run_avai
 
 QUIET_HOURS = 6
 DORMANT_DAYS = 180
-STATE = "started array<long>, ended array<long>, n array<long>, cents array<long>, trx_id array<string>, cust_id array<string>"
+#: Keys share this many entries of the state, as each entry costs a call of its own.
+GROUPS = 8192
+STATE = "id array<string>, started array<long>, ended array<long>, n array<long>, cents array<long>, trx_id array<string>, cust_id array<string>"
 RUN = "id string, started long, ended long, n long, cents long, trx_id string, cust_id string, silent_since long"
 
 
@@ -51,14 +55,19 @@ def runs_stream(trx: DataFrame, key: str, gap: int) -> DataFrame:
         return {(*run, before) for run, before in zip(runs, [None, *[run[1] for run in runs]], strict=False)}
 
     def update(group, frames, state):
-        old = [tuple(run) for run in zip(*state.get, strict=True)] if state.exists else []
-        new = [row for frame in frames for row in zip(
-            frame["second"].tolist(), frame["second"].tolist(), [1] * len(frame), frame["cents"].tolist(), frame["trx_id"], frame["cust_id"], strict=True)]
-        runs = joined_runs(old + new, gap)
-        state.update(tuple(list(column) for column in zip(*runs, strict=True)))
-        changed = with_silence(runs) - with_silence(old)
-        gone = {run[0] for run in old} - {run[0] for run in runs}
-        rows = [(*group, *run) for run in changed] + [(*group, start, start, 0, 0, None, None, None) for start in gone]
+        runs, new, rows = defaultdict(list), defaultdict(list), []
+        for one, *run in zip(*state.get, strict=True) if state.exists else []:
+            runs[one].append(tuple(run))
+        for frame in frames:
+            columns = [frame[c].tolist() for c in ("id", "second", "cents", "trx_id", "cust_id")]
+            for one, second, cents, trx_id, cust_id in zip(*columns, strict=True):
+                new[one].append((second, second, 1, cents, trx_id, cust_id))
+        for one, added in new.items():
+            old, runs[one] = runs[one], joined_runs(runs[one] + added, gap)
+            changed = with_silence(runs[one]) - with_silence(old)
+            gone = {run[0] for run in old} - {run[0] for run in runs[one]}
+            rows += [(one, *run) for run in changed] + [(one, start, start, 0, 0, None, None, None) for start in gone]
+        state.update(tuple(list(column) for column in zip(*[(one, *run) for one, found in runs.items() for run in found], strict=True)))
         out = pd.DataFrame(rows, columns=[field.split()[0] for field in RUN.split(", ")])
         yield out.astype({"silent_since": "Int64"})
 
@@ -67,7 +76,8 @@ def runs_stream(trx: DataFrame, key: str, gap: int) -> DataFrame:
     return (
         trx.select(F.col(key).alias("id"), "trx_id", "cust_id", second.alias("second"), cents.alias("cents"))
         .where("id is not null and second is not null").dropDuplicates(["trx_id"])
-        .groupBy("id").applyInPandasWithState(update, RUN, STATE, "append", "NoTimeout")
+        .withColumn("group", F.pmod(F.xxhash64("id"), F.lit(GROUPS)))
+        .groupBy("group").applyInPandasWithState(update, RUN, STATE, "append", "NoTimeout")
     )
 
 
