@@ -11,6 +11,7 @@ while its counted size allows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,42 +107,70 @@ def spread_suspicion(trx: DataFrame, cases: DataFrame, restart: float = 0.15, pr
 
     Two customers are linked by the transactions between them. In each round
     a customer passes on what it last received, by the weights of its links,
-    and keeps a sum. Sums only grow, so the loop ends when no customer's last
-    gain matters next to its sum.
+    and keeps a sum. What is still to come is bounded from both sides: if no
+    customer's gain of two rounds is more than ``high`` or less than ``low``
+    times that of the two rounds before, this holds for all later rounds too,
+    as a gain is a sum of earlier ones with fixed weights. The loop ends when
+    the bounds lie close together, or the gains no longer matter. Rounds come in
+    twos because in a network of two sides gains swing between them.
+
+    The links stay where they are from round to round, as numbers, and only
+    gains travel.
     """
+    spark = trx.sparkSession
     t = materialize(dedup_by_key(trx.select("trx_id", "cust_id", "target_cust_id"), "trx_id"))
     sides = F.explode(F.array_distinct(F.array("cust_id", "target_cust_id"))).alias("cust_id")
     ids = broadcast_bounded(cases.select("trx_id").distinct(), cases.count())
     reported = t.join(ids, "trx_id", "left_semi").select(sides).groupBy("cust_id").agg(F.count(F.lit(1)).alias("reported_trx"))
     customers = materialize(
         t.select(sides).where("cust_id is not null").distinct().join(reported, "cust_id", "left")
-        .select("cust_id", F.coalesce("reported_trx", F.lit(0)).cast("long").alias("reported_trx"))
+        .select("cust_id", F.coalesce("reported_trx", F.lit(0)).cast("long").alias("reported_trx"), F.monotonically_increasing_id().alias("id"))
     )
     total = customers.agg(F.sum("reported_trx")).first()[0]
     if not total:
-        return customers.withColumn("score", F.lit(0.0))
+        return customers.select("cust_id", "reported_trx", F.lit(0.0).alias("score"))
 
-    weights = t.where("cust_id != target_cust_id").groupBy(
-        F.least("cust_id", "target_cust_id").alias("a"), F.greatest("cust_id", "target_cust_id").alias("b")
-    ).agg(F.count(F.lit(1)).alias("w"))
-    links = materialize(weights.select("a", "b", "w").unionByName(weights.select(F.col("b").alias("a"), F.col("a").alias("b"), "w")))
+    pairs = t.where("cust_id != target_cust_id").groupBy("cust_id", "target_cust_id").agg(F.count(F.lit(1)).alias("w"))
+    numbered = (
+        pairs.join(customers.select("cust_id", F.col("id").alias("a")), "cust_id")
+        .join(customers.select(F.col("cust_id").alias("target_cust_id"), F.col("id").alias("b")), "target_cust_id")
+    )
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link")
+    links = materialize(numbered.select(both, "w").groupBy("link").agg(F.sum("w").alias("w")).select("link.*", "w"))
     strength = links.groupBy("a").agg(F.sum("w").alias("all"))
-    shares = materialize(links.join(strength, "a").select("a", "b", (F.col("w") / F.col("all") * (1 - restart)).alias("share")))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = links.join(strength, "a").select("a", "b", (F.col("w") / F.col("all") * (1 - restart)).alias("share"))
+    shares = shares.repartition(parts, "a").persist(StorageLevel.DISK_ONLY)
 
+    gains = ["gain", "gain1", "gain2", "gain3"]  # the last one first
+    latest, earlier = F.col("gain") + F.col("gain1"), F.col("gain2") + F.col("gain3")
+    growth = F.when(earlier > 0, latest / earlier).when(latest > 0, F.lit(float("inf")))
     start = F.col("reported_trx") * (restart / total)
-    scores = materialize(customers.where("reported_trx > 0").select("cust_id", start.alias("score"), start.alias("gain")))
-    while scores.agg(F.max(F.col("gain") / F.col("score"))).first()[0] > precision * restart / 5:
+    scores = materialize(
+        customers.where("reported_trx > 0").select("id", start.alias("score"), start.alias("gain"), *[F.lit(0.0).alias(g) for g in gains[1:]])
+    )
+    while True:
+        low, high, weight, last = scores.agg(F.min(growth), F.max(growth), F.max(latest / F.col("score")), F.max(F.col("gain") / F.col("score"))).first()
+        if last <= precision * restart / 5:
+            to_come = 0.0
+            break
+        if high < 1:
+            least, most = low / (1 - low), high / (1 - high)
+            if (most - least) / 2 * weight <= precision / 5:
+                to_come = (least + most) / 2
+                break
         passed = (
-            shares.join(scores.where("gain > 0").select(F.col("cust_id").alias("a"), "gain"), "a")
-            .groupBy(F.col("b").alias("cust_id")).agg(F.sum(F.col("share") * F.col("gain")).alias("gain"))
+            shares.join(scores.where("gain > 0").select(F.col("id").alias("a"), "gain"), "a")
+            .groupBy(F.col("b").alias("id")).agg(F.sum(F.col("share") * F.col("gain")).alias("new"))
         )
+        new, old = F.coalesce("new", F.lit(0.0)), [F.coalesce(g, F.lit(0.0)) for g in gains[:-1]]
         scores = materialize(
-            scores.select("cust_id", "score").join(passed, "cust_id", "full").select(
-                "cust_id",
-                (F.coalesce("score", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))).alias("score"),
-                F.coalesce("gain", F.lit(0.0)).alias("gain"),
+            scores.join(passed, "id", "full").select(
+                "id", (F.coalesce("score", F.lit(0.0)) + new).alias("score"), new.alias("gain"),
+                *[value.alias(g) for value, g in zip(old, gains[1:], strict=True)],
             )
         )
-    return customers.join(scores.select("cust_id", "score"), "cust_id", "left").select(
+    shares.unpersist()
+    return customers.join(scores.select("id", (F.col("score") + latest * to_come).alias("score")), "id", "left").select(
         "cust_id", "reported_trx", F.coalesce("score", F.lit(0.0)).alias("score")
     )
