@@ -35,3 +35,12 @@ def test_a_late_row_joins_two_runs():
     early, late = (0, 10, 2, 5, "a", "x"), (100, 110, 3, 7, "b", "y")
     assert runs.joined_runs([late, early], 50) == [early, late]
     assert runs.joined_runs([late, early, (55, 55, 1, 1, "c", "z")], 50) == [(0, 110, 6, 13, "a", "x")]
+
+
+def test_keys_share_entries_of_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "GROUPS", 5)
+    trx = table_stream(spark, f"{data_dir('sf0.001')}/trx.parquet")
+    query = run_available(runs.start_activity_bursts(trx, str(tmp_path / "out"), str(tmp_path / "ck")))
+    entries = {op["operatorName"]: op["numRowsTotal"] for progress in query.recentProgress for op in progress["stateOperators"]}
+    assert entries["applyInPandasWithState"] <= 5
+    assert runs.activity_bursts(spark, str(tmp_path / "out")).select("cust_id").distinct().count() > 5
