@@ -21,7 +21,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.operators.joins import broadcast_bounded, broadcast_counted, broadcast_limit, materialize
+from ledgerforge.operators.joins import broadcast_bounded, broadcast_counted, broadcast_limit
 from ledgerforge.schemas import ACCOUNT_COLUMNS, CORPORATE_COLUMNS, RETAIL_COLUMNS, TRX_COLUMNS
 from ledgerforge.sources.dataset import read_dataset, read_table, register_views
 
@@ -94,13 +94,10 @@ def related_transactions_sql(spark: SparkSession, trx: DataFrame, cases: DataFra
     return spark.sql(text.format(hint=hint))
 
 
-def party_attributes(parties: DataFrame, party_bound: int, retail: DataFrame, corporate: DataFrame) -> DataFrame:
+def party_attributes(parties: DataFrame, retail: DataFrame, corporate: DataFrame) -> DataFrame:
     """Each non-null party as cust_id with its retail and corporate attributes, once per retail registration."""
     keys = parties.select(F.col("c_id").alias("cust_id")).where(F.col("cust_id").isNotNull())
-    few = broadcast_bounded(keys, party_bound)
-    individuals, _ = broadcast_counted(retail.join(few, "cust_id", "left_semi"))
-    companies = broadcast_bounded(corporate.join(few, "cust_id", "left_semi"), party_bound)
-    return keys.join(individuals, "cust_id", "left").join(companies, "cust_id", "left")
+    return keys.join(retail, "cust_id", "left").join(corporate, "cust_id", "left")
 
 
 def used_slice(dim: DataFrame, key: str, rows: DataFrame, unique_key: bool) -> DataFrame:
@@ -128,18 +125,15 @@ def enriched_transactions(
 ) -> DataFrame:
     """Related transactions with customer and own-account attributes (32 string columns).
 
-    The parties are checkpointed once and get their customer attributes
+    The parties get their customer attributes and are checkpointed once
     before they meet the transactions, so trx joins on cust_id a single time:
     by a broadcast where the parties' count allows, else by a shuffle join in
-    which adaptive execution splits a hot customer's rows. The account table is
-    cut down to the accounts the related rows use.
+    which adaptive execution splits a hot customer's rows. Accounts,
+    of which related rows use a large part, aren't sent to every task.
     """
-    n = cases.count()
-    parties = materialize(involved_parties(trx, cases, n))
-    p = parties.count()
-    customers, _ = broadcast_counted(party_attributes(parties, p, retail, corporate))
-    accounts = used_slice(account, "account_id", party_transactions(trx, parties, p), unique_key=True)
-    return trx.join(customers, "cust_id").join(accounts, "account_id", "left").select(*ENRICHED_COLUMNS)
+    parties = involved_parties(trx, cases, cases.count())
+    customers, _ = broadcast_counted(party_attributes(parties, retail, corporate))
+    return trx.join(customers, "cust_id").join(account, "account_id", "left").select(*ENRICHED_COLUMNS)
 
 
 def _enrich_one(trx: DataFrame, dim: DataFrame, key: str, attrs: list[str], unique_key: bool) -> DataFrame:

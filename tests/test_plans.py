@@ -49,3 +49,9 @@ def test_related_rows_never_shuffle_trx(spark):
     assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_enriched_rows_meet_accounts_without_a_forced_broadcast(spark):
+    report = investigation.run_enriched_transactions(spark, data_dir("sf0.001"))
+    hints = re.findall(r"strategy=broadcast", report._jdf.queryExecution().optimizedPlan().toString())
+    assert len(hints) == 1  # the parties with their attributes
