@@ -60,6 +60,13 @@ def event_timestamp(date_text: Column | str, time_text: Column | str) -> Column:
     )
 
 
+def event_second(date_text: Column | str, time_text: Column | str) -> Column:
+    """Seconds from 1970 to the ``event_timestamp`` of the texts, each of which is read once; null if either is invalid."""
+    t = _c(time_text)
+    hour, minute, second = (F.substring(t, at, 2).cast("int") for at in (1, 4, 7))
+    return F.when(iso_time_ok(t), F.unix_date(iso_date(date_text)).cast("long") * 86400 + hour * 3600 + minute * 60 + second)
+
+
 def decimal_text(c: Column | str) -> Column:
     """Decimal text (sign, digits, point, exponent; spaces trimmed) rounded half up to cents.
 

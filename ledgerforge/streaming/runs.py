@@ -15,18 +15,22 @@ Transaction ids are kept in the state store to skip redelivered copies.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import islice
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.functions.text import decimal_text, event_timestamp
-from ledgerforge.operators.intervals import DAY, second_of
+from ledgerforge.functions.text import decimal_text, event_second
+from ledgerforge.operators.intervals import DAY
 from ledgerforge.plans import sqltext as q
 from ledgerforge.schemas import TOTAL
 from ledgerforge.session import fresh_folder
 from ledgerforge.sources.dataset import table_path
-from ledgerforge.streaming.io import epoch_writer, latest, read_epochs, run_available, table_stream
+from ledgerforge.streaming.io import epoch_writer, latest, read_epochs, run_available, state_on_disk, table_stream
 
 QUIET_HOURS = 6
 DORMANT_DAYS = 180
@@ -34,6 +38,9 @@ DORMANT_DAYS = 180
 GROUPS = 8192
 STATE = "id array<string>, started array<long>, ended array<long>, n array<long>, cents array<long>, trx_id array<string>, cust_id array<string>"
 RUN = "id string, started long, ended long, n long, cents long, trx_id string, cust_id string, silent_since long"
+COLUMNS = [field.split()[0] for field in RUN.split(", ")]
+#: So many Arrow batches of one entry are made into runs at a time, which bounds the memory that a busy key takes.
+FRAMES = 20
 
 
 def joined_runs(runs: list[tuple], gap: int) -> list[tuple]:
@@ -48,6 +55,20 @@ def joined_runs(runs: list[tuple], gap: int) -> list[tuple]:
     return found
 
 
+def runs_within(frames: list[pd.DataFrame], gap: int) -> pd.DataFrame:
+    """The runs of each id that these transactions make up by themselves, with the end of the run before."""
+    one, second, cents, trx_id, cust_id = (np.concatenate([frame[c].to_numpy() for frame in frames]) for c in ("id", "second", "cents", "trx_id", "cust_id"))
+    keys = pa.table([pa.array(one, pa.string()), pa.array(second), pa.array(trx_id, pa.string())], ["id", "second", "trx_id"])
+    order = pc.sort_indices(keys, [(c, "ascending") for c in keys.column_names]).to_numpy()
+    one, second = one[order], second[order]
+    first = np.flatnonzero(np.r_[True, (one[1:] != one[:-1]) | (np.diff(second) > gap)])
+    after = np.r_[first[1:], len(order)]
+    head, one, ended = order[first], one[first], second[after - 1]
+    silent_since = pd.arrays.IntegerArray(np.r_[0, ended[:-1]], np.r_[True, one[1:] != one[:-1]])
+    runs = one, second[first], ended, after - first, np.add.reduceat(cents[order], first), trx_id[head], cust_id[head], silent_since
+    return pd.DataFrame(dict(zip(COLUMNS, runs, strict=True)))
+
+
 def runs_stream(trx: DataFrame, key: str, gap: int) -> DataFrame:
     """Every new or changed run per ``key``, with the end of the run before it; a run that is gone has no transactions."""
 
@@ -55,23 +76,26 @@ def runs_stream(trx: DataFrame, key: str, gap: int) -> DataFrame:
         return {(*run, before) for run, before in zip(runs, [None, *[run[1] for run in runs]], strict=False)}
 
     def update(group, frames, state):
+        parts = [runs_within(some, gap) for some in iter(lambda: list(islice(frames, FRAMES)), [])]
+        if len(parts) == 1 and not state.exists:
+            state.update(tuple(parts[0][c].tolist() for c in COLUMNS[:-1]))
+            yield parts[0]
+            return
         runs, new, rows = defaultdict(list), defaultdict(list), []
         for one, *run in zip(*state.get, strict=True) if state.exists else []:
             runs[one].append(tuple(run))
-        for frame in frames:
-            columns = [frame[c].tolist() for c in ("id", "second", "cents", "trx_id", "cust_id")]
-            for one, second, cents, trx_id, cust_id in zip(*columns, strict=True):
-                new[one].append((second, second, 1, cents, trx_id, cust_id))
+        for part in parts:
+            for one, *run in zip(*[part[c].tolist() for c in COLUMNS[:-1]], strict=True):
+                new[one].append(tuple(run))
         for one, added in new.items():
             old, runs[one] = runs[one], joined_runs(runs[one] + added, gap)
             changed = with_silence(runs[one]) - with_silence(old)
             gone = {run[0] for run in old} - {run[0] for run in runs[one]}
             rows += [(one, *run) for run in changed] + [(one, start, start, 0, 0, None, None, None) for start in gone]
         state.update(tuple(list(column) for column in zip(*[(one, *run) for one, found in runs.items() for run in found], strict=True)))
-        out = pd.DataFrame(rows, columns=[field.split()[0] for field in RUN.split(", ")])
-        yield out.astype({"silent_since": "Int64"})
+        yield pd.DataFrame(rows, columns=COLUMNS).astype({"silent_since": "Int64"})
 
-    second = second_of(event_timestamp("trx_date", "trx_time"))
+    second = event_second("trx_date", "trx_time")
     cents = (F.coalesce(decimal_text("trx_amt"), F.lit(0)) * 100).cast("long")
     return (
         trx.select(F.col(key).alias("id"), "trx_id", "cust_id", second.alias("second"), cents.alias("cents"))
@@ -83,7 +107,8 @@ def runs_stream(trx: DataFrame, key: str, gap: int) -> DataFrame:
 
 def start_runs(trx: DataFrame, key: str, gap: int, out: str, checkpoint: str, available_now: bool = True):
     writer = runs_stream(trx, key, gap).writeStream.outputMode("append").foreachBatch(epoch_writer(out)).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+    with state_on_disk(trx.sparkSession):
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def current_runs(spark: SparkSession, out: str) -> DataFrame:

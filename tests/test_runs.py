@@ -1,8 +1,9 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerforge.streaming import runs
-from ledgerforge.streaming.io import run_available, table_stream
+from ledgerforge.streaming.io import PROVIDER, run_available, table_stream
 from tests.support import assert_same, data_dir
 
 JOBS = [
@@ -44,3 +45,35 @@ def test_keys_share_entries_of_the_state(spark, tmp_path, monkeypatch):
     entries = {op["operatorName"]: op["numRowsTotal"] for progress in query.recentProgress for op in progress["stateOperators"]}
     assert entries["applyInPandasWithState"] <= 5
     assert runs.activity_bursts(spark, str(tmp_path / "out")).select("cust_id").distinct().count() > 5
+
+
+def test_state_lies_on_disk_and_the_setting_is_put_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "GROUPS", 5)
+    trx = table_stream(spark, f"{data_dir('sf0.001')}/trx.parquet")
+    query = run_available(runs.start_activity_bursts(trx, str(tmp_path / "out"), str(tmp_path / "ck")))
+    operators = [op for progress in query.recentProgress for op in progress["stateOperators"]]
+    assert operators and all("rocksdbPutCount" in op["customMetrics"] for op in operators)
+    assert PROVIDER not in spark.conf.getAll
+
+
+def test_runs_of_one_batch_equal_those_joined_one_by_one():
+    rows = [("a", 50, 1, "t3", "x"), ("b", 7, 2, "t4", None), ("a", 0, 4, "t2", "y"), ("a", 0, 8, "t1", "z"), ("a", 101, 16, "t0", "x")]
+    frames = [pd.DataFrame(part, columns=["id", "second", "cents", "trx_id", "cust_id"]) for part in (rows[:2], rows[2:])]
+    found = runs.runs_within(frames, 50).astype(object)
+    found = [tuple(None if pd.isna(v) else v for v in row) for row in found.itertuples(index=False, name=None)]
+    assert found == [("a", 0, 50, 3, 13, "t1", "z", None), ("a", 101, 101, 1, 16, "t0", "x", 50), ("b", 7, 7, 1, 2, "t4", None, None)]
+    assert [run[1:7] for run in found[:2]] == runs.joined_runs([(s, s, 1, c, t, who) for one, s, c, t, who in rows if one == "a"], 50)
+
+
+def test_a_busy_key_is_joined_from_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "GROUPS", 5)
+    monkeypatch.setattr(runs, "FRAMES", 1)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    held = spark.conf.get(setting)
+    spark.conf.set(setting, 50)
+    try:
+        trx = table_stream(spark, f"{data_dir('sf0.001')}/trx.parquet")
+        run_available(runs.start_activity_bursts(trx, str(tmp_path / "out"), str(tmp_path / "ck")))
+    finally:
+        spark.conf.set(setting, held)
+    assert_same(runs.activity_bursts(spark, str(tmp_path / "out")), runs.STREAMING_ACTIVITY_BURSTS_SQL, data_dir("sf0.001"))

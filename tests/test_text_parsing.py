@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from pyspark.sql import functions as F
 
 from ledgerforge.functions import text as tx
+from ledgerforge.operators.intervals import second_of
 
 RNG = random.Random(7)
 
@@ -89,3 +90,13 @@ def test_parsers_agree_with_python(spark):
         t = raw.strip(" ") if raw is not None else None
         want = int(t) if t is not None and re.fullmatch(r"[+-]?[0-9]+", t) and -2**31 <= int(t) < 2**31 else None
         assert got == want, raw
+
+
+def test_event_second_agrees_with_event_timestamp(spark):
+    """Dates and times made up for the test, some of them broken."""
+    days = ["2016-02-29", "2015-02-29", "1969-12-31", "0001-01-01", "9999-12-31", "2016-1-1", "", None]
+    times = ["00:00:00", "23:59:59", "24:00:00", "1:02:03", None]
+    rows = spark.createDataFrame([(d, t) for d in days for t in times], "d string, t string")
+    both = rows.select(tx.event_second("d", "t").alias("got"), second_of(tx.event_timestamp("d", "t")).alias("want")).collect()
+    assert [r.got for r in both] == [r.want for r in both]
+    assert sum(r.got is not None for r in both) == 8
