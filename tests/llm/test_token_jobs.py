@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -26,6 +27,26 @@ def test_word_ids_equal_the_library(library):
         assert np.frombuffer(words.of([text.encode()])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_signs_and_long_texts_equal_the_library(library):
+    """Made-up text of signs that look like letters by their bytes, long enough to be cut into parts."""
+    text = "İx 3×4÷2 L'ÉTÉ é́ ſŉ <|startoftext|>! \x00a " * 40_000
+    assert np.frombuffer(WordIds(word_tokenizer()).of([text.encode()])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_known_words_take_little_memory():
+    """A worker has to keep the words of many texts, or it encodes them again and again."""
+    words = WordIds(word_tokenizer())
+    words.of([b"first words"])
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = " ".join(a + b + c + "ing" for a in letters for b in letters for c in letters).encode()
+    tracemalloc.start()
+    try:
+        words.of([text])
+        assert tracemalloc.get_traced_memory()[0] < 100 * 26 ** 3
+    finally:
+        tracemalloc.stop()
+
+
 def test_counts_equal_the_library(spark, table, odd_rows, library):
     rows = odd_rows + list(enumerate(TEXTS, 10))
     got = sorted((r.doc_id or 0, r.n_bytes, r.n_tokens) for r in count_tokens(table(rows), word_tokenizer()).collect())
