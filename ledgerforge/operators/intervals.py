reported_amount_rarity: move transactions once per hour and day, not once per block of time

Symptom: The report shuffled far more than it read, 117 MB for 0.07 GB of input.
Evidence: Each transaction and each reported period was split into its blocks of seconds to days before the shuffle, so 8.1 million rows and 88 MB moved for 620,000 transactions.
Fix: Rows are sent by the hour and the day they lie in, and split into smaller blocks only where they arrive. The number of partitions stays as set, so that the later splitting doesn't fill a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1027 -> 855 s, shuffle 1.98 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 545 -> 118 MB; at 6 GB of input CPU 4540 -> 3334 s, shuffle 13.39 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 63 -> 27 s, peak JVM execution memory of a task 570 -> 512 MB; with hot keys, at 1 GB of input CPU 1012 -> 957 s, shuffle 1.98 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 545 -> 118 MB.

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR = 3600
 DAY = 86400
-UNITS = [1, 60, 3600, DAY]  # seconds in a second, a minute, an hour and a day
+UNITS = [1, 60, HOUR, DAY]  # seconds in a second, a minute, an hour and a day
 
 
 def second_of(at: Column | str) -> Column:
@@ -44,3 +45,10 @@ def period_blocks(start: Column, end: Column) -> Column:
         parts += [_blocks(unit, start, inner_start), _blocks(unit, inner_end, end)]
         start, end = inner_start, inner_end
     return F.concat(*parts, _blocks(UNITS[-1], start, end))
+
+
+def hours_and_days(start: Column, end: Column) -> Column:
+    """The blocks of an hour or a day that hold all of [start, end); the first and the last may reach beyond it."""
+    whole = period_blocks(F.ceil(start / HOUR) * HOUR, F.floor(end / HOUR) * HOUR)
+    outer = F.array_distinct(F.array(*[F.struct(F.lit(HOUR).alias("unit"), F.floor(at / HOUR).alias("block")) for at in (start, end - 1)]))
+    return F.concat(whole, F.filter(outer, lambda b: (b.block * HOUR < start) | ((b.block + 1) * HOUR > end)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import decimal_text, event_timestamp
-from ledgerforge.operators.intervals import blocks_around, period_blocks, second_of
+from ledgerforge.operators.intervals import DAY, HOUR, blocks_around, hours_and_days, period_blocks, second_of
 from ledgerforge.operators.joins import broadcast_bounded, materialize
 from ledgerforge.operators.quality import dedup_by_key
 from ledgerforge.plans import sqltext as q
@@ -38,33 +38,44 @@ def reported_amount_rarity(trx: DataFrame, cases: DataFrame, hours: int = HOURS,
     )
     reported = materialize(paid.join(broadcast_bounded(reported_ids(cases), cases.count()), "trx_id", "left_semi").where("amt > 0"))
 
-    nothing = F.lit(None)
-    payments = paid.select(
-        "currency", F.explode(blocks_around(F.col("second"))).alias("b"), (F.col("amt") * 100).cast("long").alias("cents"),
-        F.lit(0).alias("sign"), nothing.cast("long").alias("second"), nothing.cast(AMOUNT).alias("amt"),
+    # rows move once for their hour and once for their day; the smaller blocks are made where they arrive
+    start, end = F.col("second") - hours * HOUR, F.col("second") + hours * HOUR + 1
+    payments = paid.select("currency", "second", "amt", F.lit(False).alias("is_asked"), F.explode(F.slice(blocks_around(F.col("second")), 3, 2)).alias("b"))
+    asked = reported.select("currency", "second", "amt").distinct().select("*", F.lit(True).alias("is_asked"), F.explode(hours_and_days(start, end)).alias("b"))
+    # no fewer partitions than set, as many rows are made of those that moved
+    partitions = int(paid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moved = (
+        payments.unionByName(asked).select("currency", "second", "amt", "is_asked", "b.unit", (F.col("b.block") * F.col("b.unit")).alias("first"))
+        .repartition(partitions, "currency", "first")
+    )
+
+    after = F.col("first") + F.col("unit")
+    is_whole = (F.col("unit") == DAY) | F.col("is_asked") & (start <= F.col("first")) & (after <= end)
+    blocks = (
+        F.when(is_whole, F.array(F.struct("unit", F.floor(F.col("first") / F.col("unit")).alias("block"))))
+        .when(F.col("is_asked"), period_blocks(F.greatest(start, F.col("first")), F.least(end, after)))
+        .otherwise(F.slice(blocks_around(F.col("second")), 1, 3))
     )
     # the amounts up to the upper end of the band, less those below its lower end
-    ends = F.explode(F.array(
-        F.struct(F.floor(F.col("amt") * (100 + percent)).cast("long").alias("cents"), F.lit(1).alias("sign")),
-        F.struct((F.ceil(F.col("amt") * (100 - percent)) - 1).cast("long").alias("cents"), F.lit(-1).alias("sign")),
-    )).alias("end")
-    period = F.explode(period_blocks(F.col("second") - hours * 3600, F.col("second") + hours * 3600 + 1)).alias("b")
-    asked = (
-        reported.select("currency", "second", "amt").distinct().select("*", period).select("*", ends)
-        .select("currency", "b", "end.cents", "end.sign", "second", "amt")
+    own = (F.col("amt") * 100).cast("long")
+    upper, below = F.floor(F.col("amt") * (100 + percent)).cast("long"), (F.ceil(F.col("amt") * (100 - percent)) - 1).cast("long")
+    cents = F.when(F.col("is_asked"), F.array(upper, below)).otherwise(F.array(own))
+    rows = (
+        moved.select("*", F.when(F.col("is_asked"), own).alias("own"), F.explode(cents).alias("cents"))
+        .select("first", "currency", "cents", "second", "own", F.explode(blocks).alias("b")).select("b.block", "b.unit", "first", "currency", "cents", "second", "own")
     )
-    block = Window.partitionBy("currency", "b")
-    is_asked = F.col("sign") != 0
+    block = Window.partitionBy("block", "unit", "first", "currency")
+    is_asked, is_upper = F.col("own").isNotNull(), F.col("cents") >= F.col("own")
     number = F.count(F.when(~is_asked, 1))
     up_to = number.over(block.orderBy("cents", is_asked).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counts = (
-        payments.unionByName(asked).select("currency", "second", "amt", "sign", up_to.alias("up_to"), number.over(block).alias("all"))
-        .where(is_asked).groupBy("currency", "second", "amt")
-        .agg(F.sum(F.when(F.col("sign") == 1, F.col("all"))).alias("near"), F.sum(F.col("sign") * F.col("up_to")).alias("similar"))
+        rows.select("currency", "second", "own", "cents", up_to.alias("up_to"), number.over(block).alias("all"))
+        .where(is_asked).groupBy("currency", "second", "own")
+        .agg(F.sum(F.when(is_upper, F.col("all"))).alias("near"), F.sum(F.when(is_upper, F.col("up_to")).otherwise(-F.col("up_to"))).alias("similar"))
     )
     # each count holds the transaction itself
     near_trx, similar_trx = F.col("near") - 1, F.col("similar") - 1
-    return reported.join(counts, ["currency", "second", "amt"]).select(
+    return reported.withColumn("own", own).join(counts, ["currency", "second", "own"]).select(
         "trx_id", near_trx.alias("near_trx"), similar_trx.alias("similar_trx"),
         F.when(near_trx > 0, similar_trx / near_trx).alias("similar_share"),
     )

@@ -33,6 +33,32 @@ def test_rarity_joins_no_periods(spark):
     assert not [line for line in plan.splitlines() if "Join" in line and re.search(r"\bb#", line)]
 
 
+def test_rarity_moves_rows_before_they_become_blocks(spark):
+    report = rarity.run_reported_amount_rarity(spark, data_dir("sf0.001"))
+    plan = report._jdf.queryExecution().sparkPlan().toString() + report._jdf.queryExecution().executedPlan().toString()
+    for after_window in plan.split("Window ")[1:]:
+        if "Exchange" in after_window:
+            assert "Generate explode" in after_window.split("Exchange")[0]
+
+
+@pytest.mark.parametrize("hours", [0, 1, 25, 48])
+def test_rarity_equals_a_comparison_of_all_pairs(spark, hours):
+    start = dt.datetime(2016, 1, 1)
+    # made-up payments on, before and after full hours and days, with a copy, and some without a currency, an amount or a time
+    seconds = [h * 3600 + d for h in (0, 1, 2, 24, 25, 26, 48, 49, 71, 72) for d in (-1, 0, 1, 1800)]
+    paid = [(f"t{i:02}", "X " if i % 7 else "y", 100 + i % 3, start + dt.timedelta(seconds=s)) for i, s in enumerate(seconds)]
+    rows = [(i, c, str(a), str(at.date()), str(at.time())) for i, c, a, at in paid]
+    odd = [("n1", None, "100", "2016-01-01", "00:00:00"), ("n2", "x", None, "2016-01-01", "00:00:00"), ("n3", "x", "100", "2016-01-01", "?")]
+    trx = spark.createDataFrame(rows + rows[:1] + odd, "trx_id string, trx_curr string, trx_amt string, trx_date string, trx_time string")
+    cases = spark.createDataFrame([(i,) for i, *_ in rows + rows[:1] + odd] + [(None,)], "trx_id string")
+    got = {i: (near, similar) for i, near, similar, _ in rarity.reported_amount_rarity(trx, cases, hours, 1).collect()}
+    want = {}
+    for i, c, a, at in paid:
+        near = [b for j, d, b, when in paid if j != i and d == c and abs(when - at) <= dt.timedelta(hours=hours)]
+        want[i] = (len(near), sum(abs(b - a) * 100 <= a for b in near))
+    assert got == want
+
+
 def test_active_customers_lie_near_the_exact_numbers(spark):
     root = data_dir("sf0.1")
     exact = {(c, day): n for c, day, n in duck(returns.EXACT_ACTIVE_CUSTOMERS_SQL, root)}
