streaming_activity_bursts: send only the customer's id, the time and the amount to the runs

Symptom: The stream shuffled far more than it read, 147 MB for 0.07 GB of input.
Evidence: Each transaction carried the customer's id twice and its own id to the step that finds bursts. That step kept the first transaction of every burst, which only the alerts for dormant accounts use.
Fix: Transaction ids are dropped once redelivered copies are skipped, and the second customer id is never sent. Kept state stays readable, so a stopped stream resumes. streaming_dormant_accounts works as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 807 -> 653 s, shuffle 1.51 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 2272 -> 1882 s, shuffle 9.02 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.70 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 650 -> 686 s, shuffle 1.38 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -46,7 +46,7 @@ FRAMES = 20
 def joined_runs(runs: list[tuple], gap: int) -> list[tuple]:
     """Runs (started, ended, n, cents, first trx_id, its cust_id), joined where at most ``gap`` seconds lie between them."""
     found = []
-    for run in sorted(runs, key=lambda run: (run[0], run[4])):
+    for run in sorted(runs, key=lambda run: (run[0], run[4] or "")):
         if found and run[0] - found[-1][1] <= gap:
             started, ended, n, cents, trx_id, cust_id = found[-1]
             found[-1] = started, max(ended, run[1]), n + run[2], cents + run[3], trx_id, cust_id
@@ -69,8 +69,11 @@ def runs_within(frames: list[pd.DataFrame], gap: int) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(COLUMNS, runs, strict=True)))
 
 
-def runs_stream(trx: DataFrame, key: str, gap: int) -> DataFrame:
-    """Every new or changed run per ``key``, with the end of the run before it; a run that is gone has no transactions."""
+def runs_stream(trx: DataFrame, key: str, gap: int, with_first: bool = True) -> DataFrame:
+    """Every new or changed run per ``key``, with the end of the run before it; a run that is gone has no transactions.
+
+    Without ``with_first`` the first transaction's trx_id and cust_id stay null, and no texts but the keys go to the runs.
+    """
 
     def with_silence(runs: list[tuple]) -> set[tuple]:
         return {(*run, before) for run, before in zip(runs, [None, *[run[1] for run in runs]], strict=False)}
@@ -97,16 +100,20 @@ def runs_stream(trx: DataFrame, key: str, gap: int) -> DataFrame:
 
     second = event_second("trx_date", "trx_time")
     cents = (F.coalesce(decimal_text("trx_amt"), F.lit(0)) * 100).cast("long")
-    return (
-        trx.select(F.col(key).alias("id"), "trx_id", "cust_id", second.alias("second"), cents.alias("cents"))
+    nothing = F.lit(None).cast("string")
+    once = (
+        trx.select(F.col(key).alias("id"), "trx_id", (F.col("cust_id") if with_first else nothing).alias("cust_id"), second.alias("second"), cents.alias("cents"))
         .where("id is not null and second is not null").dropDuplicates(["trx_id"])
+    )
+    return (
+        (once if with_first else once.withColumn("trx_id", nothing))
         .withColumn("group", F.pmod(F.xxhash64("id"), F.lit(GROUPS)))
         .groupBy("group").applyInPandasWithState(update, RUN, STATE, "append", "NoTimeout")
     )
 
 
-def start_runs(trx: DataFrame, key: str, gap: int, out: str, checkpoint: str, available_now: bool = True):
-    writer = runs_stream(trx, key, gap).writeStream.outputMode("append").foreachBatch(epoch_writer(out)).option("checkpointLocation", checkpoint)
+def start_runs(trx: DataFrame, key: str, gap: int, out: str, checkpoint: str, available_now: bool = True, with_first: bool = True):
+    writer = runs_stream(trx, key, gap, with_first).writeStream.outputMode("append").foreachBatch(epoch_writer(out)).option("checkpointLocation", checkpoint)
     with state_on_disk(trx.sparkSession):
         return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
@@ -136,7 +143,7 @@ def dormant_accounts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_activity_bursts(trx: DataFrame, out: str, checkpoint: str, hours: int = QUIET_HOURS, available_now: bool = True):
-    return start_runs(trx, "cust_id", hours * 3600, out, checkpoint, available_now)
+    return start_runs(trx, "cust_id", hours * 3600, out, checkpoint, available_now, with_first=False)
 
 
 def start_dormant_accounts(trx: DataFrame, out: str, checkpoint: str, days: int = DORMANT_DAYS, available_now: bool = True):

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerforge.streaming import runs
-from ledgerforge.streaming.io import PROVIDER, run_available, table_stream
+from ledgerforge.streaming.io import PROVIDER, read_epochs, run_available, table_stream
 from tests.support import assert_same, data_dir
 
 JOBS = [
@@ -38,6 +38,19 @@ def test_a_late_row_joins_two_runs():
     assert runs.joined_runs([late, early, (55, 55, 1, 1, "c", "z")], 50) == [(0, 110, 6, 13, "a", "x")]
 
 
+def test_runs_kept_with_and_without_their_first_transaction_join():
+    """A checkpoint may hold the ids of first transactions that newer runs of bursts come without."""
+    kept, new = (5, 5, 1, 1, "a", "x"), (5, 9, 2, 2, None, None)
+    assert [run[:4] for run in runs.joined_runs([kept, new], 3)] == [(5, 9, 3, 3)]
+
+
+def test_bursts_send_no_transaction_ids_to_their_runs(spark, tmp_path):
+    trx = table_stream(spark, f"{data_dir('sf0.001')}/trx.parquet")
+    run_available(runs.start_activity_bursts(trx, str(tmp_path / "out"), str(tmp_path / "ck")))
+    log = read_epochs(spark, str(tmp_path / "out"), runs.RUN)
+    assert log.where("n > 0").count() and not log.where("trx_id is not null or cust_id is not null").count()
+
+
 def test_keys_share_entries_of_the_state(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runs, "GROUPS", 5)
     trx = table_stream(spark, f"{data_dir('sf0.001')}/trx.parquet")
