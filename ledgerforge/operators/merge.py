merge_transactions: compare a batch with the table in one pass, and stop there if nothing is new

Symptom: Merging a batch and merging it again read ten times as many rows as the batch has.
Evidence: Each merge looked through the batch three times and through the table twice before it knew that nothing had changed, and shuffled whole rows to compare them.
Fix: One aggregation over the digests of both tells for every key whether the batch has news. Without any, the merge ends there; otherwise rows are picked and written as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 520 -> 465 s, shuffle 2.91 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 4.98 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 2061 -> 1701 s, shuffle 17.46 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 36.20 -> 29.88 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 442 -> 477 s, shuffle 2.86 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 4.76 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -12,14 +12,18 @@ merge into that one from then on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from ledgerforge.operators.joins import materialize
 from ledgerforge.operators.quality import split_repeated
 from ledgerforge.sources.paths import exists
 
 MERGED_AT = "_merged_at"
+DIGESTS = ["_digest", "_digest2"]
 
 
 def _last_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -33,23 +37,39 @@ def _last_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 def _digests(columns: list[str]) -> list[Column]:
     """128 bits that tell rows apart; hashes skip nulls, so these are hashed as flags of their own."""
     values = [*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]]
-    return [F.xxhash64(*values).alias("_digest"), F.xxhash64(F.lit("second"), *values).alias("_digest2")]
+    return [F.xxhash64(*values).alias(DIGESTS[0]), F.xxhash64(F.lit("second"), *values).alias(DIGESTS[1])]
+
+
+def _compared(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Per key of ``batch``: the digest of its last stored row, null if there is none, and whether every row of the batch equals that one."""
+    digests, not_merged = _digests(batch.columns), F.lit(None).cast("timestamp").alias(MERGED_AT)
+    rows = batch.select(key, not_merged, *digests).unionByName(stored.select(key, MERGED_AT, *digests))
+    is_new = F.col(MERGED_AT).isNull()
+    last = [F.max_by(d, MERGED_AT).alias(d) for d in DIGESTS]
+    ends = [end(F.when(is_new, F.col(d))).alias(f"{name}{d}") for d in DIGESTS for name, end in (("least", F.min), ("greatest", F.max))]
+    is_same = [F.col(d).eqNullSafe(F.col(f"{name}{d}")) for d in DIGESTS for name in ("least", "greatest")]
+    found = rows.groupBy(key).agg(*last, *ends).where(F.col(f"least{DIGESTS[0]}").isNotNull())
+    return found.select(key, *DIGESTS, reduce(Column.__and__, is_same).alias("is_same"))
 
 
 def merge_batch(batch: DataFrame, table: str, key: str) -> None:
     """Adds the rows of ``batch`` to the Parquet folder ``table``; they replace stored rows with their key.
 
     Rows without a key are left out. Of several rows with one key in a batch the greatest counts.
-    Rows that the table already holds as they are aren't stored again.
+    Rows that the table already holds as they are aren't stored again. They are found by digests, with one look at
+    the batch and one at the table; a batch without news ends there.
     """
     spark = batch.sparkSession
-    rows = _last_rows(batch.where(F.col(key).isNotNull()), key, []).select(*batch.columns)
+    keyed, in_table = batch.where(F.col(key).isNotNull()), None
     if exists(spark, table):
-        same = [key, "_digest", "_digest2"]
         schema = StructType([*batch.schema.fields, StructField(MERGED_AT, TimestampType())])
-        digests = _digests(batch.columns)
-        stored = _last_rows(spark.read.schema(schema).parquet(table).select(key, MERGED_AT, *digests), key, [MERGED_AT])
-        rows = rows.select("*", *digests).join(stored.select(*same), same, "left_anti").select(*batch.columns)
+        compared = materialize(_compared(keyed, spark.read.schema(schema).parquet(table), key))
+        if compared.where("not is_same").isEmpty():
+            return
+        in_table = compared.where(F.col(DIGESTS[0]).isNotNull()).drop("is_same")
+    rows = _last_rows(keyed, key, []).select(*batch.columns)
+    if in_table is not None and not in_table.isEmpty():
+        rows = rows.select("*", *_digests(batch.columns)).join(in_table, [key, *DIGESTS], "left_anti").select(*batch.columns)
     rows.withColumn(MERGED_AT, F.current_timestamp()).write.mode("append").parquet(table)
 
 

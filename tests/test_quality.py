@@ -1,5 +1,6 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from ledgerforge.operators import quality as qa
@@ -62,3 +63,23 @@ def test_merging_again_stores_nothing(spark, tmp_path):
     merge_batch(spark.createDataFrame([("k2", "a", None)], batch.schema), table, "k")
     merge_batch(batch, table, "k")
     assert sorted(map(tuple, read_merged(spark, table, "k").select("k", "v", "w").collect())) == [("k1", "a", None), ("k2", None, "a")]
+
+
+def test_a_merge_without_news_reads_the_batch_once_and_writes_nothing(spark, tmp_path):
+    table = str(tmp_path / "t")
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(key):
+        seen.add(1)
+        return True
+
+    rows = spark.createDataFrame([("k1", None), ("k2", "a"), ("k2", "a"), (None, "a"), ("k3", "")], "k string, v string")
+    merge_batch(rows, table, "k")
+    files = spark.read.parquet(table).inputFiles()
+    merge_batch(rows.where(F.udf(look, "boolean").asNondeterministic()("k")), table, "k")
+    assert seen.value <= rows.count()
+    assert spark.read.parquet(table).inputFiles() == files
+    # one changed, one new and one old key
+    merge_batch(spark.createDataFrame([("k1", ""), ("k4", None), ("k3", "")], rows.schema), table, "k")
+    assert sorted(read_merged(spark, table, "k").select("k", "v").collect()) == [("k1", ""), ("k2", "a"), ("k3", ""), ("k4", None)]
+    assert spark.read.parquet(table).count() == 5
