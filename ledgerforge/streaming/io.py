streaming_activity_bursts: read the log of a single micro-batch as it is

Symptom: Reading the finished bursts shuffled all of them once more, 31 MB for 0.07 GB of input.
Evidence: The log of a stream was always merged by key to find the newest values, also when it held only one micro-batch, in which each key comes once. The job reads the whole table in one micro-batch, whatever its size.
Fix: A log that holds a single micro-batch is returned without merging. Logs of several are merged as before. The other streams with updated totals or alerts read their logs the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 807 -> 653 s, shuffle 1.51 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 2272 -> 1882 s, shuffle 9.02 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.70 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 650 -> 686 s, shuffle 1.38 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -70,12 +70,18 @@ def read_epochs(spark: SparkSession, out: str, schema: StructType | str) -> Data
     if not paths:
         return spark.createDataFrame([], base).withColumn("epoch", F.lit(0).cast("long"))
     full = StructType(list(base.fields) + [StructField("epoch", LongType()), StructField("attempt", StringType())])
-    return spark.read.option("basePath", out).schema(full).parquet(*paths).drop("attempt")
+    return spark.read.option("basePath", out).schema(full).parquet(*paths).drop("attempt").withMetadata("epoch", {"epochs": len(paths)})
 
 
 def latest(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the values from the newest epoch that updated it."""
+    """For each key, the values from the newest epoch that updated it.
+
+    An epoch has each key once. So the log of a single one, as reading a whole
+    table leaves it, is returned as it is, without a shuffle.
+    """
     values = [c for c in updates.columns if c not in keys and c != "epoch"]
+    if updates.schema["epoch"].metadata.get("epochs") == 1:
+        return updates.select(*keys, *values)
     return updates.groupBy(*keys).agg(*[F.max_by(c, "epoch").alias(c) for c in values])
 
 

@@ -73,9 +73,22 @@ def test_replayed_micro_batch_counts_once(spark, tmp_path):
     spark.createDataFrame([("z", 9)], "k string, n long").write.parquet(out + "/epoch=2/attempt=x/part")
     log = read_epochs(spark, out, "k string, n long")
     assert log.count() == 3
+    assert "Aggregate" in latest(log, ["k"])._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(tuple, latest(log, ["k"]).collect())) == [("a", 5), ("b", 2)]
 
 
+def test_log_of_one_micro_batch_is_read_without_a_shuffle(spark, tmp_path):
+    from ledgerforge.streaming.io import epoch_writer, latest, read_epochs
+
+    out = str(tmp_path / "log")
+    for _ in range(2):  # the second time as after a restart
+        epoch_writer(out)(spark.createDataFrame([(1, "a"), (None, None), (3, "b")], "n long, k string"), 0)
+    got = latest(read_epochs(spark, out, "n long, k string"), ["k"])
+    assert got.columns == ["k", "n"]
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert set(map(tuple, got.collect())) == {("a", 1), (None, None), ("b", 3)}
+
+
 def test_alerts_and_usage_counts_resume(spark, tmp_path):
     root = data_dir("odd")
     trx = spark.read.parquet(f"{root}/trx.parquet")
